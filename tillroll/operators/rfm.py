@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import ceil_div_nonneg, elapsed_days
 from tillroll.functions.segments import DEFAULT_SEGMENT_RULES, Rule, segment_column
 from tillroll.operators.ordering import with_position
+from tillroll.session import ensure_checkpoint_dir
 
 RFM_COLUMNS = [
     "customer_id",
@@ -141,4 +142,8 @@ def build_rfm_table(
         .transform(lambda d: add_churn_label(d, churn_threshold))
         .transform(add_log_features)
     )
-    return table.select(*RFM_COLUMNS)
+    # Checkpointed: reports read the table many times (means, quantiles,
+    # joins), and each read would otherwise replay the rank slices and the
+    # scalar subqueries for n and the recency edges.
+    ensure_checkpoint_dir(clean.sparkSession)
+    return table.select(*RFM_COLUMNS).checkpoint(eager=True)
