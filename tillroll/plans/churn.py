@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import round_half_even
 from tillroll.functions.risk import churn_prediction, risk_label
 from tillroll.operators import churn, metrics, rfm
+from tillroll.plans._sql import RFM_CTES, with_ctes
 from tillroll.plans.cleaning import clean_lines
 from tillroll.plans.scenarios import fixed_scale_scores
 from tillroll.session import new_output_dir, stable_dir
@@ -222,3 +223,42 @@ def scenario_churn_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         churn_prediction(F.col("churn_prob")).alias("churn_prediction"),
         risk_label(F.col("churn_prob")).alias("risk_label"),
     )
+
+
+CHURN_FEATURE_TABLE_SQL = (
+    with_ctes(RFM_CTES)
+    + """
+SELECT customer_id, CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE) AS frequency,
+       CAST(monetary AS DOUBLE) AS monetary, CAST(r_score AS DOUBLE) AS r_score, CAST(f_score AS DOUBLE) AS f_score,
+       CAST(m_score AS DOUBLE) AS m_score, rfm_score, coalesce(log_recency, 0) AS log_recency,
+       coalesce(log_frequency, 0) AS log_frequency, coalesce(log_monetary, 0) AS log_monetary, churn
+FROM rfm
+"""
+)
+
+CLASS_BALANCE_SQL = (
+    with_ctes(RFM_CTES)
+    + """
+, n AS (SELECT count(*) AS n, count(*) FILTER (WHERE churn = 0) AS n0, count(*) FILTER (WHERE churn = 1) AS n1 FROM rfm),
+t AS (SELECT n, n0, n1, CAST(ceil(0.2 * n) AS BIGINT) AS t FROM n),
+q AS (
+    SELECT n0, n1, t, (t * n0) // n AS b0, (t * n1) // n AS b1, (t * n0) % n AS r0, (t * n1) % n AS r1 FROM t
+),
+test AS (
+    SELECT n0, n1,
+           b0 + CASE WHEN t - b0 - b1 >= 1 AND (r0 > r1 OR (r0 = r1)) THEN 1 ELSE 0 END
+              + CASE WHEN t - b0 - b1 >= 2 THEN 1 ELSE 0 END AS t0,
+           b1 + CASE WHEN t - b0 - b1 >= 1 AND r1 > r0 THEN 1 ELSE 0 END
+              + CASE WHEN t - b0 - b1 >= 2 THEN 1 ELSE 0 END AS t1
+    FROM q
+),
+counts AS (
+    SELECT 'all' AS stage, n0 AS c0, n1 AS c1 FROM test
+    UNION ALL SELECT 'train', n0 - t0, n1 - t1 FROM test
+    UNION ALL SELECT 'test', t0, t1 FROM test
+    UNION ALL SELECT 'train_resampled', greatest(n0 - t0, n1 - t1), greatest(n0 - t0, n1 - t1) FROM test
+)
+SELECT stage, 0 AS churn, c0 AS rows, c0 / (c0 + c1) AS share FROM counts
+UNION ALL SELECT stage, 1, c1, c1 / (c0 + c1) FROM counts
+"""
+)
