@@ -14,18 +14,18 @@
   reference sample of at most ``refs_per_cluster`` members per cluster, for a
   seeded sample of at most ``max_points`` customers, so the work is bounded
   whatever the number of customers; below those sizes it is exact.
-- k-means uses MLlib's ``KMeans`` with several seeded starts, keeps the least
-  cost, then runs Lloyd steps as DataFrame aggregates until the assignment is a
-  fixed point, and numbers clusters by ascending mean of the first feature.
+- k-means runs Lloyd's algorithm for many (k, start) configurations at once,
+  one grouped aggregation per step for all of them, keeps the least-inertia
+  start per k, and refines the chosen fit to a fixed point. Starts are seeded
+  by k-means++ on a bounded seeded sample, as MLlib's own initialisation does on
+  the driver. Clusters are numbered by ascending mean of the first feature.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,33 +162,113 @@ def silhouette(
     )
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster").fit(vectors)
-    return model.summary.trainingCost, model
+def _seed_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on a bounded sample of points."""
+    centres = [sample[rng.integers(len(sample))]]
+    for _ in range(1, k):
+        d2 = np.min([((sample - c) ** 2).sum(axis=1) for c in centres], axis=0)
+        total = d2.sum()
+        idx = rng.integers(len(sample)) if total <= 0 else rng.choice(len(sample), p=d2 / total)
+        centres.append(sample[idx])
+    return np.array(centres)
 
 
-def fit_kmeans(
+def multi_start_kmeans(
     points: DataFrame,
-    k: int,
-    starts: int = 20,
+    ks: Sequence[int],
+    starts: int,
     seed: int = 42,
     max_iter: int = 500,
+    tol: float = 1e-9,
     features: Sequence[str] = Z_FEATURES,
-    parallelism: int = 4,
-):
-    """Fit MLlib k-means from several seeded starts; return (least cost, model)."""
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points).persist()
+    sample_size: int = 2000,
+) -> dict[tuple[int, int], tuple[float, np.ndarray]]:
+    """Lloyd's k-means for every (k, start) at once; {(k, start): (inertia, centres)}.
+
+    Each start is seeded by k-means++ on a seeded sample of at most
+    ``sample_size`` points. Every Lloyd step is one aggregation over the
+    points for all configurations together: each point finds its nearest
+    centre in every configuration (the centres, at most sum(ks) x starts rows,
+    reach the rows as one array), and the new means come from a grouped
+    average. A configuration stops when no centre moves more than ``tol``.
+    Empty clusters keep their previous centre.
+    """
+    spark = points.sparkSession
+    base = points.select(F.array(*[F.col(f).cast("double") for f in features]).alias("_z")).where(
+        F.forall("_z", lambda v: v.isNotNull())
+    ).persist()
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-            fits = list(pool.map(lambda s: _fit_one(vectors, k, seed + s, max_iter), range(starts)))
+        sample_rows = (
+            points.select(F.array(*[F.col(f) for f in features]).alias("_z"), *[F.col(c) for c in points.columns[:1]])
+            .orderBy(F.xxhash64(F.lit(f"kmeans-init:{seed}"), F.col(points.columns[0])))
+            .limit(sample_size)
+            .collect()
+        )
+        sample = np.array([r[0] for r in sample_rows], dtype=float)
+        configs = {}
+        for k in ks:
+            for s in range(starts):
+                rng = np.random.default_rng([seed, k, s])
+                configs[(k, s)] = _seed_centres(sample, min(k, len(sample)), rng)
+        ids = {cfg: i for i, cfg in enumerate(configs)}
+        active = set(configs)
+        inertia: dict[tuple[int, int], float] = {}
+        schema = "cfg int, cluster int, c array<double>"
+        for _ in range(max_iter):
+            if not active:
+                break
+            rows = [(ids[cfg], j, [float(v) for v in c]) for cfg in active for j, c in enumerate(configs[cfg])]
+            centres = spark.createDataFrame(rows, schema)
+            grouped = centres.groupBy("cfg").agg(F.collect_list(F.struct("cluster", "c")).alias("cs"))
+            table = grouped.agg(F.collect_list(F.struct("cfg", "cs"))).scalar()
+
+            def dist2(a, b):
+                return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+
+            nearest = F.transform(
+                F.col("_cfgs"),
+                lambda g: F.struct(
+                    g["cfg"].alias("cfg"),
+                    F.array_min(
+                        F.transform(g["cs"], lambda c: F.struct(dist2(F.col("_z"), c["c"]).alias("d"), c["cluster"].alias("j")))
+                    ).alias("best"),
+                ),
+            )
+            assigned = base.withColumn("_cfgs", table).select("_z", F.explode(nearest).alias("_a"))
+            means = assigned.groupBy(F.col("_a.cfg").alias("cfg"), F.col("_a.best.j").alias("cluster")).agg(
+                *[F.avg(F.element_at("_z", i + 1)).alias(f"m{i}") for i in range(len(features))],
+                F.sum("_a.best.d").alias("sse"),
+            )
+            by_id = {v: cfg for cfg, v in ids.items()}
+            result: dict[tuple[int, int], dict[int, tuple[np.ndarray, float]]] = {}
+            for r in means.collect():
+                result.setdefault(by_id[r.cfg], {})[r.cluster] = (
+                    np.array([r[f"m{i}"] for i in range(len(features))]),
+                    r.sse,
+                )
+            for cfg in list(active):
+                old = configs[cfg]
+                got = result.get(cfg, {})
+                new = np.array([got[j][0] if j in got else old[j] for j in range(len(old))])
+                inertia[cfg] = float(sum(v[1] for v in got.values()))
+                configs[cfg] = new
+                if np.max(np.abs(new - old)) <= tol:
+                    active.discard(cfg)
+        return {cfg: (inertia[cfg], configs[cfg]) for cfg in configs}
     finally:
-        vectors.unpersist()
-    return min(fits, key=lambda pair: pair[0])
+        base.unpersist()
 
 
-def centres_frame(spark, model, features: Sequence[str] = Z_FEATURES) -> DataFrame:
-    """The model's k centres as a small DataFrame (cluster, features...)."""
-    rows = [(i, *[float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+def best_start(fits: dict, k: int) -> tuple[float, np.ndarray]:
+    """The least-inertia start for k (first start on ties)."""
+    options = sorted((inertia, s) for (kk, s), (inertia, _) in fits.items() if kk == k)
+    s = options[0][1]
+    return fits[(k, s)]
+
+
+def centres_frame(spark, centres: np.ndarray, features: Sequence[str] = Z_FEATURES) -> DataFrame:
+    """k centres as a small DataFrame (cluster, features...)."""
+    rows = [(i, *[float(v) for v in c]) for i, c in enumerate(centres)]
     schema = "cluster int, " + ", ".join(f"{f} double" for f in features)
     return spark.createDataFrame(rows, schema)
 
@@ -198,12 +278,12 @@ def lloyd_fixed_point(
     centres: DataFrame,
     features: Sequence[str] = Z_FEATURES,
     max_rounds: int = 100,
+    tol: float = 1e-12,
 ) -> tuple[DataFrame, DataFrame]:
-    """Refine centres with Lloyd steps until every point's nearest mean is its own.
+    """Assign points to the nearest centre and recompute means until nothing moves.
 
-    Each round assigns points to the nearest current mean and recomputes the
-    means (one grouped aggregate with k rows of output). Stops when the means
-    no longer change. Returns (assigned points, final means).
+    Each round is one grouped aggregate with k rows of output. Returns
+    (assigned points, final means); clusters left empty are dropped.
     """
     spark = points.sparkSession
     current = centres
@@ -211,10 +291,13 @@ def lloyd_fixed_point(
     for _ in range(max_rounds):
         assigned = nearest_centre(points, current, "cluster", features, "cluster")
         means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features])
-        rows = sorted(means.collect())
-        old = sorted(current.collect())
-        current = spark.createDataFrame(rows, means.schema)
-        if rows == old:
+        new_rows = {r.cluster: np.array([r[f] for f in features]) for r in means.collect()}
+        old_rows = {r.cluster: np.array([r[f] for f in features]) for r in current.collect()}
+        current = spark.createDataFrame(
+            [(c, *[float(v) for v in new_rows[c]]) for c in sorted(new_rows)],
+            "cluster int, " + ", ".join(f"{f} double" for f in features),
+        )
+        if set(new_rows) == set(old_rows) and all(np.max(np.abs(new_rows[c] - old_rows[c])) <= tol for c in new_rows):
             break
     return assigned, current
 
