@@ -288,3 +288,25 @@ def test_customer_sample_is_seeded(spark, tables_dirs):
     c = {r.customer_id for r in customer_sample(spark, tables, n=50, seed=7).collect()}
     assert len(a) == min(50, n) and a == b and a != c
     assert customer_sample(spark, tables, n=10 * n, seed=42).count() == n
+
+
+def test_sweep_finds_planted_clusters_and_fixed_point(spark):
+    from tillroll.plans.clusters import sweep_k
+
+    rng = np.random.default_rng(4)
+    centres = np.array([[-3.0, 0.0, 0.0], [3.0, 0.0, 0.0], [0.0, 4.0, 4.0]])
+    pts = np.vstack([c + rng.normal(scale=0.1, size=(25, 3)) for c in centres])
+    df = spark.createDataFrame(
+        [(i, *[float(v) for v in p]) for i, p in enumerate(pts)],
+        "customer_id long, z_log_recency double, z_log_frequency double, z_log_monetary double",
+    )
+    table = {r.k: r for r in sweep_k(df, k_range=range(2, 6), starts=3).collect()}
+    assert [k for k, r in table.items() if r.selected] == [3]
+    assert table[2].inertia >= table[3].inertia >= table[4].inertia
+    fits = clustering.multi_start_kmeans(df, [3], 3)
+    assigned, means = clustering.lloyd_fixed_point(df, clustering.centres_frame(spark, clustering.best_start(fits, 3)[1]))
+    m = {r.cluster: np.array([r[f] for f in clustering.Z_FEATURES]) for r in means.collect()}
+    for r in assigned.collect():
+        x = np.array([r[f] for f in clustering.Z_FEATURES])
+        own = np.linalg.norm(x - m[r.cluster])
+        assert all(own <= np.linalg.norm(x - c) + 1e-12 for c in m.values())

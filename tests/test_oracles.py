@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return the same rows as DuckDB over the same tables."""
+"""Every job with a SQL restatement must return the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL building blocks (DuckDB dialect) shared by the jobs' SQL.
+"""SQL building blocks (DuckDB dialect) for the statements that restate each job's result.
 
 Each job module defines a ``*_SQL`` constant stating what the job returns over
 the tables registered as views under their own names. The test suite runs them
