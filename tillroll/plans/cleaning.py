@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import round_decimal_half_even, round_half_even
 from tillroll.operators import cleaning
 from tillroll.plans._sql import CLEAN_LINES_CTE, with_ctes
-from tillroll.session import new_output_dir
+from tillroll.session import materialize, new_output_dir
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.tables import LINE_COLUMNS, invoice_lines
 
@@ -135,7 +135,7 @@ def before_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the clean sales."""
-    clean = clean_lines(spark, tables_dir)
+    clean = materialize(clean_lines(spark, tables_dir))
     invoice_totals = (
         clean.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")

@@ -19,11 +19,12 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.numeric import round_half_even
 from tillroll.plans._sql import CLEAN_LINES_CTE, with_ctes
 from tillroll.plans.cleaning import clean_lines
+from tillroll.session import materialize
 
 
 def cohort_counts_from_lines(clean: DataFrame) -> DataFrame:
     """Distinct active customers per (cohort month, cohort index)."""
-    pairs = (
+    pairs = materialize(
         clean.where(F.col("invoice_date").isNotNull())
         .select("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
         .distinct()
@@ -47,6 +48,7 @@ def retention_matrix(counts: DataFrame, offsets: int, rounded_digits: int | None
     position among those that occur, not by value. The matrix has at most
     (months x offsets) cells, built from the small counts table.
     """
+    counts = materialize(counts)
     kept = (
         counts.select("cohort_index")
         .distinct()

@@ -16,6 +16,7 @@ from tillroll.functions.numeric import mean_double, round_half_even, safe_ratio
 from tillroll.operators import rfm
 from tillroll.plans._sql import CLEAN_LINES_CTE, RFM_CTES, with_ctes
 from tillroll.plans.cleaning import clean_lines
+from tillroll.session import materialize
 
 
 def _rank_top(df: DataFrame, order: list, n: int) -> DataFrame:
@@ -53,7 +54,7 @@ def monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekday_hour_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue for every (weekday, hour) pair of the weekdays and hours that occur, 0 when empty."""
     clean = clean_lines(spark, tables_dir)
-    cells = (
+    cells = materialize(
         clean.where(F.col("day_of_week").isNotNull() & F.col("hour").isNotNull())
         .groupBy("day_of_week", "hour")
         .agg(F.sum("total_amount").alias("revenue"))
@@ -168,7 +169,7 @@ def _order_totals(clean: DataFrame) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, customers, orders, mean order value and churn percentage."""
-    clean = clean_lines(spark, tables_dir)
+    clean = materialize(clean_lines(spark, tables_dir))
     avg_order = _order_totals(clean).agg(mean_double("invoice_total")).scalar()
     churn_pct = rfm.build_rfm_table(clean).agg(F.avg(F.col("churn").cast("double")) * F.lit(100.0)).scalar()
     return clean.agg(
@@ -185,7 +186,7 @@ def _arg_best(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows, customers, revenue, churn rate, largest segment, top country, best weekday."""
-    clean = clean_lines(spark, tables_dir)
+    clean = materialize(clean_lines(spark, tables_dir))
     customers = rfm.build_rfm_table(clean)
     churn_rate = customers.agg(F.avg(F.col("churn").cast("double"))).scalar()
     seg_sizes = customers.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))

@@ -17,6 +17,7 @@ from tillroll.operators import metrics
 from tillroll.operators.rfm import build_rfm_table
 from tillroll.plans._sql import LATEST_SCORES_CTE, RFM_CTES, with_ctes
 from tillroll.plans.cleaning import clean_lines
+from tillroll.session import materialize
 from tillroll.sources.tables import churn_scores
 
 PROBABILITY_BINS = 40
@@ -130,7 +131,7 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: size, positives, ROC-AUC, average precision, accuracy, confusion counts."""
-    scored = evaluation_set(spark, tables_dir).persist()
+    scored = materialize(evaluation_set(spark, tables_dir))
     summary = metrics.auc_and_ap(scored)
     counts = metrics.confusion_counts(scored)
     auc = summary.select(metrics.rounded("roc_auc")).scalar()

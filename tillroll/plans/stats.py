@@ -10,6 +10,7 @@ from tillroll.operators.quantiles import exact_quantiles, quantile_column_name
 from tillroll.plans._sql import CLEAN_LINES_CTE, RFM_CTES, with_ctes
 from tillroll.plans.cleaning import clean_lines
 from tillroll.plans.customers import _CUSTOMER_STATS_CTE, customer_stats_from_lines
+from tillroll.session import materialize
 
 LINE_COLUMNS = ["quantity", "unit_price", "total_amount"]
 CUSTOMER_COLUMNS = ["total_orders", "total_revenue", "total_items", "avg_basket", "lifetime_days"]
@@ -30,21 +31,21 @@ def _columns(names: list[str]) -> dict:
 
 def describe_line_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of quantity, price and line amount."""
-    long = profiles.long_values(clean_lines(spark, tables_dir), _columns(LINE_COLUMNS))
+    long = materialize(profiles.long_values(clean_lines(spark, tables_dir), _columns(LINE_COLUMNS)))
     return profiles.describe(long)
 
 
 def describe_customer_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same statistics for per-customer orders, revenue, items, basket and lifetime."""
     stats = customer_stats_from_lines(clean_lines(spark, tables_dir))
-    return profiles.describe(profiles.long_values(stats, _columns(CUSTOMER_COLUMNS)))
+    return profiles.describe(materialize(profiles.long_values(stats, _columns(CUSTOMER_COLUMNS))))
 
 
 def line_histograms(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of five line columns after plot-range filters."""
     keep = {name: F.col(name).between(lo, hi) for name, (lo, hi) in LINE_HISTOGRAM_RANGES.items()}
     long = profiles.long_values(clean_lines(spark, tables_dir), _columns(LINE_HISTOGRAM_COLUMNS), keep)
-    return profiles.histograms(long, bins)
+    return profiles.histograms(materialize(long), bins)
 
 
 def rfm_histograms(spark: SparkSession, tables_dir: str, bins: int = 50, trim: float = 0.99) -> DataFrame:
@@ -53,7 +54,7 @@ def rfm_histograms(spark: SparkSession, tables_dir: str, bins: int = 50, trim: f
     cut = exact_quantiles(table, "monetary", [trim]).select(quantile_column_name(trim)).scalar()
     keep = {"monetary": F.col("monetary").cast("double") < cut}
     long = profiles.long_values(table, _columns(RFM_HISTOGRAM_COLUMNS), keep)
-    return profiles.histograms(long, bins)
+    return profiles.histograms(materialize(long), bins)
 
 
 def customer_histograms(spark: SparkSession, tables_dir: str, bins: int = 60) -> DataFrame:
@@ -61,7 +62,7 @@ def customer_histograms(spark: SparkSession, tables_dir: str, bins: int = 60) ->
     stats = customer_stats_from_lines(clean_lines(spark, tables_dir))
     keep = {"avg_basket": F.col("avg_basket").between(*AVG_BASKET_RANGE)}
     long = profiles.long_values(stats, _columns(CUSTOMER_HISTOGRAM_COLUMNS), keep)
-    return profiles.histograms(long, bins)
+    return profiles.histograms(materialize(long), bins)
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def box_stats_by_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in LOG_COLUMNS])
         ),
     ).where(F.col("value").isNotNull())
-    return profiles.box_stats(long, ["status"])
+    return profiles.box_stats(materialize(long), ["status"])
 
 
 def _long_sql(source: str, columns: list[str], keep: dict[str, str] | None = None) -> str:

@@ -86,3 +86,15 @@ def stable_dir(spark: SparkSession, *parts: str) -> str:
     """Return a fixed folder under the shared folder, such as a model store."""
     base = shared_dir(spark).rstrip("/")
     return "/".join([base, "tillroll-store", *parts])
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a job reads the same intermediate result several times (the
+    main aggregate plus scalar subqueries, or a small table joined back): the
+    plan is computed once, and the reads that follow are plain scans with
+    short lineage, so a lost executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
