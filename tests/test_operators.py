@@ -310,3 +310,10 @@ def test_sweep_finds_planted_clusters_and_fixed_point(spark):
         x = np.array([r[f] for f in clustering.Z_FEATURES])
         own = np.linalg.norm(x - m[r.cluster])
         assert all(own <= np.linalg.norm(x - c) + 1e-12 for c in m.values())
+
+
+def test_funnel_from_written_clean_lines(hand_raw):
+    from tillroll.operators.cleaning import cleaning_funnel_from_clean
+
+    got = {r.step: r.rows for r in cleaning_funnel_from_clean(hand_raw, clean_lines(hand_raw)).collect()}
+    assert got == {r.step: r.rows for r in cleaning_funnel(hand_raw).collect()}

@@ -90,22 +90,8 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return filter_lines(raw.select(*LINE_COLUMNS)).transform(dedupe_lines).transform(add_line_features)
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """Rows removed at each cleaning step, each row under the first step that drops it.
-
-    One shuffle: lines are grouped by their removal step and all eight columns,
-    which both counts the filter steps and finds the distinct surviving lines.
-    Returns six rows (step_no, step, rows): raw, the four removal steps, clean.
-    """
-    grouped = raw.groupBy(removal_step().alias("step"), *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    totals = grouped.agg(
-        F.sum("n").alias("raw"),
-        F.sum(F.when(F.col("step") == STEP_NO_CUSTOMER, F.col("n")).otherwise(0)).alias(STEP_NO_CUSTOMER),
-        F.sum(F.when(F.col("step") == STEP_CANCELLED, F.col("n")).otherwise(0)).alias(STEP_CANCELLED),
-        F.sum(F.when(F.col("step") == STEP_NOT_POSITIVE, F.col("n")).otherwise(0)).alias(STEP_NOT_POSITIVE),
-        F.sum(F.when(F.col("step").isNull(), F.col("n")).otherwise(0)).alias("_kept"),
-        F.count_if(F.col("step").isNull()).alias("clean"),
-    ).withColumn(STEP_DUPLICATE, F.col("_kept") - F.col("clean"))
+def _stack_funnel(totals: DataFrame) -> DataFrame:
+    """Six (step_no, step, rows) rows from a one-row table of step totals."""
     steps = ["raw", STEP_NO_CUSTOMER, STEP_CANCELLED, STEP_NOT_POSITIVE, STEP_DUPLICATE, "clean"]
     stacked = F.inline(
         F.array(
@@ -120,3 +106,41 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
         )
     )
     return totals.select(stacked)
+
+
+def _step_totals(grouped: DataFrame) -> list:
+    def rows_in(step):
+        return F.sum(F.when(F.col("step") == step, F.col("n")).otherwise(0)).alias(step)
+
+    return [
+        F.sum("n").alias("raw"),
+        rows_in(STEP_NO_CUSTOMER),
+        rows_in(STEP_CANCELLED),
+        rows_in(STEP_NOT_POSITIVE),
+        F.sum(F.when(F.col("step").isNull(), F.col("n")).otherwise(0)).alias("_kept"),
+    ]
+
+
+def cleaning_funnel(raw: DataFrame) -> DataFrame:
+    """Rows removed at each cleaning step, each row under the first step that drops it.
+
+    One shuffle: lines are grouped by their removal step and all eight columns,
+    which both counts the filter steps and finds the distinct surviving lines.
+    Returns six rows (step_no, step, rows): raw, the four removal steps, clean.
+    """
+    grouped = raw.groupBy(removal_step().alias("step"), *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    totals = grouped.agg(*_step_totals(grouped), F.count_if(F.col("step").isNull()).alias("clean"))
+    return _stack_funnel(totals.withColumn(STEP_DUPLICATE, F.col("_kept") - F.col("clean")))
+
+
+def cleaning_funnel_from_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """The same funnel when the clean lines are already written.
+
+    The filter steps need only a count per step of the raw lines (four groups,
+    combined on the map side); the duplicates are the surviving lines minus the
+    rows of the clean table, so no second deduplication runs.
+    """
+    per_step = raw.groupBy(removal_step().alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    clean_rows = clean.agg(F.count(F.lit(1))).scalar()
+    totals = per_step.agg(*_step_totals(per_step)).withColumn("clean", clean_rows)
+    return _stack_funnel(totals.withColumn(STEP_DUPLICATE, F.col("_kept") - F.col("clean")))

@@ -43,8 +43,8 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or new_output_dir(spark, "end_to_end_run")
     with _Step("clean"):
         raw = invoice_lines(spark, tables_dir)
-        log_funnel(cleaning.cleaning_funnel(raw))
         clean = write_clean_lines(cleaning.clean_lines(raw), out)
+        log_funnel(cleaning.cleaning_funnel_from_clean(raw, clean))
     with _Step("customers"):
         rfm.build_rfm_table(clean).write.mode("overwrite").parquet(f"{out}/customers")
         customers = spark.read.parquet(f"{out}/customers")
