@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,8 +84,11 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = 42, par
     """Split, scale, oversample, cross-validate, fit and evaluate; store the model."""
     scaler, train_vec, test_vec = prepared(spark, tables_dir, seed)
     resampled = churn.smote(train_vec, seed).checkpoint(eager=True)
-    cv = churn.fold_aucs(resampled, seed, params=params)
-    trees = churn.fit_trees(resampled, seed, params)
+    # The final fit and the fold fits are independent: run them side by side.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        final = pool.submit(churn.fit_trees, resampled, seed, params)
+        cv = churn.fold_aucs(resampled, seed, params=params)
+        trees = final.result()
     model = churn.bundle(scaler, trees)
     path = model_path(spark, tables_dir)
     churn.save_model(model, path)
