@@ -29,12 +29,6 @@ def _as_columns(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _slice_count(df: DataFrame, num_slices: int | None) -> int:
-    if num_slices:
-        return num_slices
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def ordered_slices(df: DataFrame, order: Sequence[Column | str], num_slices: int | None = None) -> DataFrame:
     """Range-partition ``df`` on ``order``, sort each slice, and checkpoint it."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -44,8 +38,14 @@ def ordered_slices(df: DataFrame, order: Sequence[Column | str], num_slices: int
     # each computing the upstream plan.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranged = source.repartitionByRange(_slice_count(df, num_slices), *cols).sortWithinPartitions(*cols)
-        return ranged.checkpoint(eager=True)
+        # Without a slice count, adaptive execution may merge neighbouring
+        # ranges up to its advisory partition size; merged slices are still
+        # contiguous ranges, so positions stay exact.
+        if num_slices:
+            ranged = source.repartitionByRange(num_slices, *cols)
+        else:
+            ranged = source.repartitionByRange(*cols)
+        return ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
     finally:
         source.unpersist()
 
