@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import elapsed_days, round_half_even
@@ -317,3 +319,36 @@ def test_funnel_from_written_clean_lines(hand_raw):
 
     got = {r.step: r.rows for r in cleaning_funnel_from_clean(hand_raw, clean_lines(hand_raw)).collect()}
     assert got == {r.step: r.rows for r in cleaning_funnel(hand_raw).collect()}
+
+
+def test_training_without_label_source_and_reload(spark, tables_dirs, tmp_path):
+    from tillroll.operators import churn as churn_ops
+    from tillroll.plans.churn import churn_feature_table, train_and_evaluate
+
+    tables = tables_dirs["sf0.001"]
+    features = ["frequency", "monetary", "f_score", "m_score", "log_frequency", "log_monetary"]
+    path = str(tmp_path / "model")
+    result = train_and_evaluate(
+        spark, tables, params={"maxIter": 5}, features=features, resample_within_folds=True, model_dir=path
+    )
+    assert len(result["cv"]) == 5 and all(0.0 <= a <= 1.0 for a in result["cv"])
+    model = churn_ops.load_model(path)
+    assert churn_ops.model_features(model) == features
+    rows = churn_feature_table(spark, tables, features)
+    first = {r.customer_id: r.churn_prob for r in churn_ops.predict(result["model"], rows).collect()}
+    again = {r.customer_id: r.churn_prob for r in churn_ops.predict(model, rows).collect()}
+    assert first == again and all(0.0 <= p <= 1.0 for p in first.values())
+    with pytest.raises(churn_ops.MissingFeaturesError, match="monetary"):
+        churn_ops.predict(model, rows.drop("monetary"))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=2, max_value=400))
+def test_rank_scores_match_pandas_qcut(spark, n):
+    import pandas as pd
+
+    ranks = pd.Series(range(1, n + 1)).rank(method="first")
+    expected = (pd.qcut(ranks, 5, labels=False) + 1).tolist()
+    df = spark.createDataFrame([(i, n) for i in range(1, n + 1)], "pos long, n long")
+    got = [r[0] for r in df.orderBy("pos").select(rfm.rank_score(F.col("pos"), F.col("n"), 5)).collect()]
+    assert got == expected

@@ -34,5 +34,6 @@ def test_no_python_in_plan(spark, tables_dirs, job):
 def test_filters_and_columns_reach_the_scan(spark, tables_dirs):
     df = reports.monthly_revenue(spark, tables_dirs["sf0.001"])
     text = _plan(df)
-    assert "PushedFilters: [IsNotNull(customer_id)" in text
+    pushed = text[text.index("PushedFilters: [") :].split("]", 1)[0]
+    assert "IsNotNull(customer_id)" in pushed
     assert "ReadSchema: struct<invoice_no:string" in text

@@ -241,6 +241,32 @@ def fold_aucs(resampled: DataFrame, seed: int = 42, folds: int = FOLDS, params:
         with_fold.unpersist()
 
 
+def fold_aucs_resampling_inside(
+    train: DataFrame, seed: int = 42, folds: int = FOLDS, params: dict | None = None, parallelism: int = 5
+):
+    """ROC-AUC per fold, oversampling only the training part of each fold.
+
+    ``train`` holds the real (scaled) training rows. Folds are cut on real rows,
+    so no synthetic row built from a held-out row reaches the fit that is
+    scored on it.
+    """
+    ranked = rank_within_class(train, "customer_id", seed, "fold")
+    with_fold = ranked.withColumn("_fold", F.pmod(F.col("_class_rank") - F.lit(1), F.lit(folds))).persist()
+
+    def one(k: int) -> float:
+        part = with_fold.where(F.col("_fold") != k).select("customer_id", LABEL, "features")
+        model = fit_trees(smote(part, seed), seed, params)
+        held = tree_probability(model, with_fold.where(F.col("_fold") == k))
+        auc = auc_and_ap(held.select(F.col("churn_prob").alias("score"), F.col(LABEL).alias("label")))
+        return auc.select("roc_auc").first()[0]
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+            return list(pool.map(one, range(folds)))
+    finally:
+        with_fold.unpersist()
+
+
 def bundle(scaler: SQLTransformer, trees, features: Sequence[str] = CHURN_FEATURES) -> PipelineModel:
     """Scaler, feature assembly and trees as one model; the feature order is the assembler's."""
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in features], outputCol="_vec")

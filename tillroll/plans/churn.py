@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,9 +34,16 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
     return stable_dir(spark, "churn-model", key)
 
 
-def churn_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten model features as doubles (nulls as 0) with the churn label, per customer."""
-    return churn.feature_table(rfm.build_rfm_table(clean_lines(spark, tables_dir)))
+def churn_feature_table(
+    spark: SparkSession, tables_dir: str, features: Sequence[str] = churn.CHURN_FEATURES
+) -> DataFrame:
+    """The model features as doubles (nulls as 0) with the churn label, per customer.
+
+    The default ten features include recency, from which the label is derived;
+    pass a shorter list (for example without recency, r_score, rfm_score and
+    log_recency) to train a model that does not see the label's source.
+    """
+    return churn.feature_table(rfm.build_rfm_table(clean_lines(spark, tables_dir)), features)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -62,13 +70,13 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, churn int, rows bigint, share double")
 
 
-def prepared(spark: SparkSession, tables_dir: str, seed: int = 42):
+def prepared(spark: SparkSession, tables_dir: str, seed: int = 42, features: Sequence[str] = churn.CHURN_FEATURES):
     """(scaler, scaled train rows, scaled test rows) from the stratified split."""
-    split = churn.stratified_split(churn_feature_table(spark, tables_dir), seed)
+    split = churn.stratified_split(churn_feature_table(spark, tables_dir, features), seed)
     train = split.where(F.col("split") == "train")
-    scaler = churn.scaler_stage(train)
-    train_vec = churn.scaled_vectors(train, scaler).select("customer_id", "churn", "features")
-    test_vec = churn.scaled_vectors(split.where(F.col("split") == "test"), scaler).select(
+    scaler = churn.scaler_stage(train, features)
+    train_vec = churn.scaled_vectors(train, scaler, features).select("customer_id", "churn", "features")
+    test_vec = churn.scaled_vectors(split.where(F.col("split") == "test"), scaler, features).select(
         "customer_id", "churn", "features"
     )
     return scaler, train_vec, test_vec
@@ -80,17 +88,34 @@ def smote_oversample(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     return churn.smote(train_vec, seed).select("customer_id", "synthetic", "churn", "features")
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = 42, params: dict | None = None) -> dict:
-    """Split, scale, oversample, cross-validate, fit and evaluate; store the model."""
-    scaler, train_vec, test_vec = prepared(spark, tables_dir, seed)
+def train_and_evaluate(
+    spark: SparkSession,
+    tables_dir: str,
+    seed: int = 42,
+    params: dict | None = None,
+    features: Sequence[str] = churn.CHURN_FEATURES,
+    resample_within_folds: bool = False,
+    model_dir: str | None = None,
+) -> dict:
+    """Split, scale, oversample, cross-validate, fit and evaluate; store the model.
+
+    By default the folds are cut from the oversampled training set;
+    ``resample_within_folds`` oversamples only each fold's training part
+    instead, which keeps synthetic rows out of the held-out folds. The model is
+    stored at ``model_dir`` (by default the store for these tables).
+    """
+    scaler, train_vec, test_vec = prepared(spark, tables_dir, seed, features)
     resampled = churn.smote(train_vec, seed).checkpoint(eager=True)
     # The final fit and the fold fits are independent: run them side by side.
     with ThreadPoolExecutor(max_workers=1) as pool:
         final = pool.submit(churn.fit_trees, resampled, seed, params)
-        cv = churn.fold_aucs(resampled, seed, params=params)
+        if resample_within_folds:
+            cv = churn.fold_aucs_resampling_inside(train_vec.checkpoint(eager=True), seed, params=params)
+        else:
+            cv = churn.fold_aucs(resampled, seed, params=params)
         trees = final.result()
-    model = churn.bundle(scaler, trees)
-    path = model_path(spark, tables_dir)
+    model = churn.bundle(scaler, trees, features)
+    path = model_dir or model_path(spark, tables_dir)
     churn.save_model(model, path)
     held = churn.tree_probability(trees, test_vec).select(
         F.col("churn_prob").alias("score"), F.col("churn").alias("label")
