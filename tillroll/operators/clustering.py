@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.sampling import seeded_key
+from tillroll.session import materialize
 
 Z_FEATURES = ["z_log_recency", "z_log_frequency", "z_log_monetary"]
 LOG_FEATURES = ["log_recency", "log_frequency", "log_monetary"]
@@ -122,7 +123,8 @@ def silhouette(
     seeded reference sample of at most ``refs_per_cluster`` rows per cluster;
     both are exact when the data is smaller. Null with fewer than two clusters.
     """
-    base = points.select(key, cluster, *features).where(F.col(cluster).isNotNull())
+    # Read three times below (sizes, reference draw, evaluation sample).
+    base = materialize(points.select(key, cluster, *features).where(F.col(cluster).isNotNull()))
     sizes = base.groupBy(cluster).agg(F.count(F.lit(1)).alias("_size"))
     # Reference rows: a uniform draw per cluster with about twice the quota,
     # then an exact cut by hash order on that small draw (k rows of sizes).
