@@ -83,8 +83,16 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable_dir(spark: SparkSession, *parts: str) -> str:
-    """Return a fixed folder under the shared folder, such as a model store."""
-    base = shared_dir(spark).rstrip("/")
+    """Return a fixed folder under the shared folder, such as a model store.
+
+    Based on the configured ``spark.checkpoint.dir`` itself, not the
+    SparkContext's checkpoint folder (which adds a new random subfolder per
+    application), so later sessions find what earlier ones stored.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    base = (configured or shared_dir(spark)).rstrip("/")
     return "/".join([base, "tillroll-store", *parts])
 
 
