@@ -40,7 +40,7 @@ class _Step:
 
 def end_to_end_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every stage, write each result and return the one-row run summary."""
-    out = out_dir or new_output_dir(spark, "end_to_end_run")
+    out = new_output_dir(spark, "end_to_end_run", out_dir)
     with _Step("clean"):
         raw = invoice_lines(spark, tables_dir)
         clean = write_clean_lines(cleaning.clean_lines(raw), out)

@@ -230,7 +230,7 @@ def score_customers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Churn probability, prediction and risk band for every customer; exported as CSV."""
     model = load_or_train(spark, tables_dir)
     scored = churn.predict(model, churn_feature_table(spark, tables_dir))
-    out = out_dir or new_output_dir(spark, "score_customers")
+    out = new_output_dir(spark, "score_customers", out_dir)
     scored.write.mode("overwrite").parquet(f"{out}/scores")
     written = spark.read.parquet(f"{out}/scores")
     write_csv(written, f"{out}/scores_csv")

@@ -50,7 +50,7 @@ def clean_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None
     plus total_amount, year_month, day_of_week (Monday 0) and hour.
     """
     raw = invoice_lines(spark, tables_dir)
-    out = out_dir or new_output_dir(spark, "clean_transactions")
+    out = new_output_dir(spark, "clean_transactions", out_dir)
     written = write_clean_lines(cleaning.clean_lines(raw), out)
     log_funnel(cleaning.cleaning_funnel_from_clean(raw, written))
     return written

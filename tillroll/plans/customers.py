@@ -27,7 +27,7 @@ def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the customer table, write it as Parquet and headed CSV, and return it."""
-    out = out_dir or new_output_dir(spark, "rfm_table")
+    out = new_output_dir(spark, "rfm_table", out_dir)
     customer_table(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/customers")
     written = spark.read.parquet(f"{out}/customers")
     write_csv(written, f"{out}/customers_csv")

@@ -78,10 +78,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
-def new_output_dir(spark: SparkSession, job: str) -> str:
-    """Return a new, unique folder under the shared folder for one job run."""
-    base = shared_dir(spark).rstrip("/")
-    return f"{base}/tillroll-output/{job}/{uuid.uuid4().hex}"
+def new_output_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """Return a new, unique folder for one job run.
+
+    Under ``parent`` when given, else under the shared folder. Jobs write (and
+    overwrite) only inside the folder they get here, so a run never replaces
+    anything that was at a caller's path before it started.
+    """
+    base = parent.rstrip("/") if parent else f"{shared_dir(spark).rstrip('/')}/tillroll-output"
+    return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
 def stable_dir(spark: SparkSession, *parts: str) -> str:
