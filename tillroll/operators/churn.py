@@ -18,7 +18,9 @@ feature list.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,7 +28,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.risk import churn_prediction, risk_label
@@ -69,6 +71,7 @@ class MissingFeaturesError(ValueError):
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
+    """Raise naming every column of ``columns`` that ``df`` lacks."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise MissingFeaturesError(f"missing feature columns: {', '.join(missing)}")
@@ -205,6 +208,7 @@ def smote(
 
 
 def gbt(seed: int = 42, params: dict | None = None) -> GBTClassifier:
+    """The boosted-tree estimator with the model settings (overridable by ``params``)."""
     settings = {**GBT_PARAMS, **(params or {})}
     return GBTClassifier(featuresCol="_vec", labelCol=LABEL, seed=seed, **settings)
 
@@ -293,11 +297,33 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, store: str) -> str:
+    """Add the model (scaler, feature order and trees) to the store; return its folder.
 
+    Each model goes to a new folder and a row (time, folder) is appended to the
+    store's version table, so saving never replaces or removes an earlier model.
+    """
+    spark = SparkSession.getActiveSession()
+    folder = f"{store.rstrip('/')}/{uuid.uuid4().hex}"
+    model.write().save(folder)
+    versions = spark.createDataFrame(
+        [(dt.datetime.now(), folder)], "saved_at timestamp_ntz, folder string"
+    )
+    versions.write.mode("append").parquet(f"{store.rstrip('/')}/versions")
+    return folder
 
-def load_model(path: str) -> PipelineModel:
-    """Load a stored model; a missing path is an error."""
-    return PipelineModel.load(path)
+
+def load_model(store: str) -> PipelineModel:
+    """Load the latest model of a store, or a model folder itself; missing is an error."""
+    spark = SparkSession.getActiveSession()
+    try:
+        latest = (
+            spark.read.parquet(f"{store.rstrip('/')}/versions")
+            .orderBy(F.col("saved_at").desc(), F.col("folder").desc())
+            .limit(1)
+            .collect()
+        )
+    except Exception:
+        latest = []
+    return PipelineModel.load(latest[0].folder if latest else store)
 

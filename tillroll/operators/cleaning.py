@@ -29,6 +29,7 @@ STEP_DUPLICATE = "duplicate"
 
 
 def has_customer() -> Column:
+    """True for lines with a customer id."""
     return F.col("customer_id").isNotNull()
 
 
@@ -52,14 +53,17 @@ def removal_step() -> Column:
 
 
 def known_customers(df: DataFrame) -> DataFrame:
+    """Drop lines without a customer (guest sales and write-offs)."""
     return df.filter(has_customer())
 
 
 def drop_cancellations(df: DataFrame) -> DataFrame:
+    """Drop cancellations: invoice numbers starting with upper-case 'C'."""
     return df.filter(~is_cancellation())
 
 
 def positive_lines(df: DataFrame) -> DataFrame:
+    """Keep lines whose quantity and price are both above zero."""
     return df.filter(is_positive_line())
 
 

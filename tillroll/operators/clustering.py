@@ -105,6 +105,7 @@ def cluster_names(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
 
 
 def with_cluster_names(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
+    """Add cluster_name to assigned rows (the name table has one row per cluster)."""
     return assigned.join(F.broadcast(cluster_names(assigned, cluster)), cluster, "left")
 
 

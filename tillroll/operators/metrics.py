@@ -153,4 +153,5 @@ def classification_report(counts: DataFrame) -> DataFrame:
 
 
 def rounded(col: str, digits: int = 4):
+    """Column ``col`` rounded half to even at ``digits`` decimals, keeping its name."""
     return round_half_even(F.col(col), digits).alias(col)

@@ -106,6 +106,7 @@ def add_scores(metrics: DataFrame, q: int = 5) -> DataFrame:
 
 
 def add_segments(df: DataFrame, rules: list[Rule] = DEFAULT_SEGMENT_RULES) -> DataFrame:
+    """Add the rule segment of each customer from its three scores."""
     return df.withColumn("segment", segment_column(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules))
 
 
@@ -115,6 +116,7 @@ def churn_flag(recency: Column, threshold: int = 90) -> Column:
 
 
 def add_churn_label(df: DataFrame, threshold: int = 90) -> DataFrame:
+    """Add churn = 1 when recency is above ``threshold`` days."""
     return df.withColumn("churn", churn_flag(F.col("recency"), threshold))
 
 

@@ -115,8 +115,7 @@ def train_and_evaluate(
             cv = churn.fold_aucs(resampled, seed, params=params)
         trees = final.result()
     model = churn.bundle(scaler, trees, features)
-    path = model_dir or model_path(spark, tables_dir)
-    churn.save_model(model, path)
+    path = churn.save_model(model, model_dir or model_path(spark, tables_dir))
     held = churn.tree_probability(trees, test_vec).select(
         F.col("churn_prob").alias("score"), F.col("churn").alias("label")
     )

@@ -38,6 +38,7 @@ def cohort_counts_from_lines(clean: DataFrame) -> DataFrame:
 
 
 def cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active customers per acquisition month and months since acquisition."""
     return cohort_counts_from_lines(clean_lines(spark, tables_dir))
 
 

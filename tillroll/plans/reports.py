@@ -71,6 +71,7 @@ def weekday_hour_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_stats_from_lines(clean: DataFrame) -> DataFrame:
+    """Per country (exact text): revenue, distinct customers and distinct orders."""
     return clean.where(F.col("country").isNotNull()).groupBy("country").agg(
         F.sum("total_amount").cast("decimal(38,3)").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
@@ -118,6 +119,7 @@ def top_countries_lines(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
 
 
 def product_stats_from_lines(clean: DataFrame) -> DataFrame:
+    """Per (stock code, description) with both present: revenue, units, orders, mean price."""
     return (
         clean.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
         .groupBy("stock_code", "description")

@@ -33,6 +33,7 @@ def latest_scores_from(scores: DataFrame) -> DataFrame:
 
 
 def latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest stored probability per customer."""
     return latest_scores_from(churn_scores(spark, tables_dir))
 
 

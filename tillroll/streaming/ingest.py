@@ -208,10 +208,12 @@ def clean_lines_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def monthly_revenue_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The monthly revenue table kept by the stream."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/monthly_revenue").select("year_month", "revenue")
 
 
 def customer_metrics_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The per-customer metrics table kept by the stream."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/customer_metrics").select(
         "customer_id", "frequency", "monetary", "first_purchase", "last_purchase"
     )
