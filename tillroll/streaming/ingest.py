@@ -4,30 +4,35 @@ Each micro-batch goes through ``foreachBatch``:
 
 1. The batch is cleaned exactly as the batch job does (filters, derived
    columns, one copy of equal lines within the batch).
-2. Lines already stored by earlier batches are removed with a null-safe
-   anti-join on all eight columns. Equal lines share their invoice time, hence
-   their month, so only the stored months that occur in the batch are read
-   (partition pruning on ``year_month``).
-3. The new lines are written to partitions (year_month, batch_id) with dynamic
-   partition overwrite. A replayed batch sees the same input and the same
-   earlier batches, so it rewrites exactly the same partitions: restarts
-   neither lose nor repeat rows, and no row is dropped for arriving late.
-
-The stored table itself is the deduplication state, so there is no state store
-that grows with every distinct line, and late lines of any age are accepted.
-
-Optional outputs, derived from the new lines of each batch:
-
-- Monthly revenue: per-batch monthly sums (partition batch_id), and a monthly
-  table rewritten from those sums after each batch.
+2. Lines already stored by earlier committed batches are removed with a
+   null-safe anti-join on all eight columns. Equal lines share their invoice
+   time, hence their month, so only the stored months that occur in the batch
+   are read (partition pruning on ``year_month``).
+3. The new lines, and per-batch summaries derived from them, are appended
+   under a fresh attempt id; once every write has succeeded, one row
+   (batch_id, attempt) is appended to a commit table.
+
+Readers keep, per batch, only its latest committed attempt. A batch that Spark
+replays after a failure therefore writes a new attempt and commits it, and the
+older attempt is ignored: nothing is ever overwritten or deleted, restarts
+neither lose nor repeat rows, and no row is dropped for arriving late. The
+stored table itself is the deduplication state, so there is no state store
+that grows with every distinct line.
+
+Summaries (merge on read):
+
+- Monthly revenue: per-batch monthly sums; the monthly table is their sum over
+  committed batches.
 - Customer metrics: per-batch deltas per customer (new distinct invoices,
-  revenue, first and last purchase), stored by customer hash bucket, and a
-  metrics table upserted by rewriting only the buckets the batch touched.
+  revenue, first and last purchase), partitioned by customer hash bucket; the
+  metrics table is their combination over committed batches, per customer.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +48,7 @@ log = logging.getLogger(__name__)
 
 CUSTOMER_BUCKETS = 64
 
-# Stored clean lines: the clean columns plus the batch that added them.
+# Stored clean lines: the clean columns plus the batch and attempt that added them.
 STORED_LINE_SCHEMA = T.StructType(
     INVOICE_LINE_SCHEMA.fields
     + [
@@ -52,35 +57,46 @@ STORED_LINE_SCHEMA = T.StructType(
         T.StructField("hour", T.IntegerType()),
         T.StructField("year_month", T.StringType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
+_MONTHLY_SCHEMA = "year_month string, revenue decimal(38,3), batch_id long, attempt string"
+_DELTA_SCHEMA = (
+    "customer_id long, monetary decimal(38,3), first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
+    "new_invoices long, bucket int, batch_id long, attempt string"
+)
+_COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp_ntz"
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
-def _write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+def _append(df: DataFrame, path: str, partitions: list[str]) -> None:
+    df.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
-_DELTA_SCHEMA = (
-    "customer_id long, monetary decimal(38,3), first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
-    "new_invoices long, bucket int, batch_id long"
-)
+def committed_attempts(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """(batch_id, attempt): the latest committed attempt of each batch (one row per batch)."""
+    commits = _read(spark, f"{out_dir.rstrip('/')}/commits", _COMMIT_SCHEMA)
+    if commits is None:
+        return None
+    return commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+
+
+def _committed(spark: SparkSession, out_dir: str, path: str, schema) -> DataFrame | None:
+    stored = _read(spark, path, schema)
+    attempts = committed_attempts(spark, out_dir)
+    if stored is None or attempts is None:
+        return None
+    return stored.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
 
 
 class InvoiceLineSink:
-    """A ``foreachBatch`` function that appends new clean lines and maintains summaries."""
+    """A ``foreachBatch`` function that appends new clean lines and per-batch summaries."""
 
     def __init__(self, out_dir: str, monthly: bool = False, customers: bool = False, buckets: int = CUSTOMER_BUCKETS):
         self.out_dir = out_dir.rstrip("/")
@@ -93,11 +109,12 @@ class InvoiceLineSink:
         return f"{self.out_dir}/clean_lines"
 
     def _earlier(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        stored = _read(spark, self.lines_path, STORED_LINE_SCHEMA)
+        stored = _committed(spark, self.out_dir, self.lines_path, STORED_LINE_SCHEMA)
         return None if stored is None else stored.where(F.col("batch_id") < F.lit(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = uuid.uuid4().hex
         new = clean_lines(batch.select(*LINE_COLUMNS)).persist()
         try:
             # Months present in the batch: at most one per calendar month.
@@ -111,70 +128,48 @@ class InvoiceLineSink:
                 stored = earlier.where(in_months).select(*LINE_COLUMNS)
                 cond = [new[c].eqNullSafe(stored[c]) for c in LINE_COLUMNS]
                 fresh = new.join(stored, cond, "left_anti")
-            fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+            fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
+                "attempt", F.lit(attempt)
+            ).persist()
             try:
-                _write_partitions(fresh, self.lines_path, ["year_month", "batch_id"])
+                _append(fresh, self.lines_path, ["year_month", "batch_id", "attempt"])
                 if self.monthly:
-                    self._update_monthly(fresh, batch_id)
+                    self._append_monthly(fresh)
                 if self.customers:
-                    self._update_customers(fresh, earlier, batch_id)
+                    self._append_customers(fresh, earlier)
+                commit = spark.createDataFrame([(batch_id, attempt, dt.datetime.now())], _COMMIT_SCHEMA)
+                commit.write.mode("append").parquet(f"{self.out_dir}/commits")
             finally:
                 fresh.unpersist()
         finally:
             new.unpersist()
 
-    def _update_monthly(self, fresh: DataFrame, batch_id: int) -> None:
-        spark = fresh.sparkSession
-        deltas = fresh.where(F.col("year_month").isNotNull()).groupBy("year_month", "batch_id").agg(
-            F.sum("total_amount").alias("revenue")
-        )
-        _write_partitions(deltas, f"{self.out_dir}/monthly_deltas", ["batch_id"])
-        # One row per month and batch: the monthly table is their sum.
-        table = (
-            spark.read.schema("year_month string, revenue decimal(38,3), batch_id long")
-            .parquet(f"{self.out_dir}/monthly_deltas")
-            .groupBy("year_month")
-            .agg(F.sum("revenue").cast("decimal(38,3)").alias("revenue"))
+    def _append_monthly(self, fresh: DataFrame) -> None:
+        deltas = fresh.where(F.col("year_month").isNotNull()).groupBy("year_month", "batch_id", "attempt").agg(
+            F.sum("total_amount").cast("decimal(38,3)").alias("revenue")
         )
-        table.write.mode("overwrite").parquet(f"{self.out_dir}/monthly_revenue")
+        _append(deltas, f"{self.out_dir}/monthly_deltas", ["batch_id", "attempt"])
 
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(self.buckets)).cast("int")
 
-    def _update_customers(self, fresh: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
-        spark = fresh.sparkSession
+    def _append_customers(self, fresh: DataFrame, earlier: DataFrame | None) -> None:
         pairs = fresh.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").distinct()
         if earlier is not None:
             seen = earlier.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no")
             pairs = pairs.join(seen, ["customer_id", "invoice_no"], "left_anti")
         new_invoices = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_invoices"))
-        per_customer = fresh.groupBy("customer_id").agg(
-            F.sum("total_amount").alias("monetary"),
+        per_customer = fresh.groupBy("customer_id", "batch_id", "attempt").agg(
+            F.sum("total_amount").cast("decimal(38,3)").alias("monetary"),
             F.min("invoice_date").alias("first_purchase"),
             F.max("invoice_date").alias("last_purchase"),
         )
         deltas = (
             per_customer.join(new_invoices, "customer_id", "left")
-            .withColumn("new_invoices", F.coalesce(F.col("new_invoices"), F.lit(0)))
+            .withColumn("new_invoices", F.coalesce(F.col("new_invoices"), F.lit(0)).cast("long"))
             .withColumn("bucket", self._bucket())
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        deltas_path = f"{self.out_dir}/customer_deltas"
-        _write_partitions(deltas, deltas_path, ["bucket", "batch_id"])
-        touched = [r[0] for r in deltas.select("bucket").distinct().collect()]
-        merged = (
-            spark.read.schema(_DELTA_SCHEMA)
-            .parquet(deltas_path)
-            .where(F.col("bucket").isin(touched))
-            .groupBy("bucket", "customer_id")
-            .agg(
-                F.sum("new_invoices").cast("long").alias("frequency"),
-                F.sum("monetary").cast("decimal(38,3)").alias("monetary"),
-                F.min("first_purchase").alias("first_purchase"),
-                F.max("last_purchase").alias("last_purchase"),
-            )
         )
-        _write_partitions(merged, f"{self.out_dir}/customer_metrics", ["bucket"])
+        _append(deltas, f"{self.out_dir}/customer_deltas", ["bucket", "batch_id", "attempt"])
 
 
 def invoice_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -203,17 +198,25 @@ def start_ingest(
 
 
 def clean_lines_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The appended clean lines, in the batch job's columns."""
-    return spark.read.schema(STORED_LINE_SCHEMA).parquet(f"{out_dir.rstrip('/')}/clean_lines").select(*CLEAN_COLUMNS)
+    """The appended clean lines of committed batches, in the batch job's columns."""
+    out = out_dir.rstrip("/")
+    return _committed(spark, out, f"{out}/clean_lines", STORED_LINE_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 def monthly_revenue_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The monthly revenue table kept by the stream."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/monthly_revenue").select("year_month", "revenue")
+    """Revenue per month over committed batches (one row per month that has sales)."""
+    out = out_dir.rstrip("/")
+    deltas = _committed(spark, out, f"{out}/monthly_deltas", _MONTHLY_SCHEMA)
+    return deltas.groupBy("year_month").agg(F.sum("revenue").cast("decimal(38,3)").alias("revenue"))
 
 
 def customer_metrics_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The per-customer metrics table kept by the stream."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/customer_metrics").select(
-        "customer_id", "frequency", "monetary", "first_purchase", "last_purchase"
+    """Per-customer metrics over committed batches: deltas merged by customer id."""
+    out = out_dir.rstrip("/")
+    deltas = _committed(spark, out, f"{out}/customer_deltas", _DELTA_SCHEMA)
+    return deltas.groupBy("customer_id").agg(
+        F.sum("new_invoices").cast("long").alias("frequency"),
+        F.sum("monetary").cast("decimal(38,3)").alias("monetary"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
     )
