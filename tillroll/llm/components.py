@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     give no rows.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    tree = _directed(links.select(F.col(a).alias("child"), F.col(b).alias("parent")))
+    tree = _directed(links.select(F.col(a).alias("child"), F.col(b).alias("parent"))).checkpoint()
     seen = None
     while True:
         tree = _small_star(_large_star(tree)).checkpoint()
