@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table, small_side, utf8_buffer
+from tillroll.llm.tables import read_table, utf8_buffer
 from tillroll.session import ensure_checkpoint_dir
 
 GRAM = 32
@@ -118,8 +118,8 @@ def runs_of(docs: DataFrame, length: int) -> DataFrame:
 
 def snippets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Cut the bytes of the ``wanted`` runs out of the texts."""
-    per_row = wanted.groupBy("row").agg(F.collect_list(F.struct("begin", "starts", "anchor", "parts")).alias("runs")).checkpoint()
-    given = docs.select("row", "text").join(small_side(per_row, per_row.count()), "row").select("row", "text", "runs")
+    per_row = wanted.groupBy("row").agg(F.collect_list(F.struct("begin", "starts", "anchor", "parts")).alias("runs"))
+    given = docs.select("row", "text").join(per_row, "row").select("row", "text", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +209,7 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     ``docs`` comes from ``with_row_key``.
     """
     runs = runs_of(docs, length).checkpoint()
-    repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     runs = runs.join(repeated, "anchor").checkpoint()
     contexts = runs.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct("row", "begin", "starts")).alias("one")).checkpoint()
     whole = runs.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"])
@@ -231,8 +231,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = with_row_key(docs)
-    ranges = repeated_ranges(keyed, length).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")).checkpoint()
-    given = keyed.join(small_side(ranges, ranges.count()), "row", "left").select("doc_id", "text", "ranges")
+    ranges = repeated_ranges(keyed, length).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    given = keyed.join(ranges, "row", "left").select("doc_id", "text", "ranges")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
