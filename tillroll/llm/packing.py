@@ -93,13 +93,12 @@ def _tighter_pair(left: np.ndarray, gap: int, filled: int) -> tuple[int, int] |
     present = np.flatnonzero(left[: gap + 1])
     if not present.size:
         return None
+    # Longest partner of each length; a length with one piece left pairs with the next shorter one.
     at = np.searchsorted(present, gap - present, "right") - 1
-    partner = np.where(at >= 0, present[at], 0)
-    alone = (partner == present) & (left[present] < 2)
-    partner = np.where(alone, np.where(at > 0, present[at - 1], 0), partner)
-    total = np.where(partner > 0, present + partner, 0)
+    at -= (at == np.arange(len(present))) & (left[present] < 2)
+    total = np.where(at >= 0, present + present[at], 0)
     best = int(total.argmax())
-    return (int(present[best]), int(partner[best])) if total[best] > filled else None
+    return (int(present[best]), int(present[at[best]])) if total[best] > filled else None
 
 
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
