@@ -6,6 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def unit_interval_bin(value: Column, bins: int) -> Column:
+    """Bin i of ``value``, where bin i covers [i / bins, (i + 1) / bins) and the last also holds 1.
+
+    Values outside [0, 1] give null.
+    """
+    n = F.lit(float(bins))
+    guess = F.floor(value * n)
+    fixed = F.when(value < guess / n, guess - 1).when(value >= (guess + 1) / n, guess + 1).otherwise(guess)
+    return F.when(value.between(0.0, 1.0), F.least(fixed, F.lit(bins - 1)).cast("int"))
+
+
 def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Bin 0..bins-1 of ``value`` on [lo, hi] split into equal widths.
 

@@ -36,6 +36,7 @@ from tillroll.operators.metrics import auc_and_ap
 from tillroll.operators.neighbours import k_nearest
 from tillroll.operators.ordering import with_position
 from tillroll.operators.sampling import seeded_key
+from tillroll.session import read_if_present
 
 # Model features, in order: raw values, scores, composite score, logs.
 CHURN_FEATURES = [
@@ -313,17 +314,15 @@ def save_model(model: PipelineModel, store: str) -> str:
     return folder
 
 
+def latest_model_folder(store: str) -> str | None:
+    """Folder of the store's latest model, or None if it has none."""
+    versions = read_if_present(SparkSession.getActiveSession(), f"{store.rstrip('/')}/versions")
+    if versions is None:
+        return None
+    latest = versions.orderBy(F.col("saved_at").desc(), F.col("folder").desc()).first()
+    return latest.folder if latest else None
+
+
 def load_model(store: str) -> PipelineModel:
     """Load the latest model of a store, or a model folder itself; missing is an error."""
-    spark = SparkSession.getActiveSession()
-    try:
-        latest = (
-            spark.read.parquet(f"{store.rstrip('/')}/versions")
-            .orderBy(F.col("saved_at").desc(), F.col("folder").desc())
-            .limit(1)
-            .collect()
-        )
-    except Exception:
-        latest = []
-    return PipelineModel.load(latest[0].folder if latest else store)
-
+    return PipelineModel.load(latest_model_folder(store) or store)

@@ -59,12 +59,12 @@ def known_customers(df: DataFrame) -> DataFrame:
 
 def drop_cancellations(df: DataFrame) -> DataFrame:
     """Drop cancellations: invoice numbers starting with upper-case 'C'."""
-    return df.filter(~is_cancellation())
+    return df.filter(F.col("invoice_no").isNull() | ~F.col("invoice_no").startswith("C"))
 
 
 def positive_lines(df: DataFrame) -> DataFrame:
     """Keep lines whose quantity and price are both above zero."""
-    return df.filter(is_positive_line())
+    return df.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0))
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:

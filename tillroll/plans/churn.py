@@ -207,11 +207,10 @@ def _all():
 def load_or_train(spark: SparkSession, tables_dir: str, seed: int = 42):
     """The stored churn model for these tables, training and storing one if needed."""
     path = model_path(spark, tables_dir)
-    try:
+    if churn.latest_model_folder(path):
         return churn.load_model(path)
-    except Exception as exc:
-        log.info("no stored churn model at %s (%s); training one", path, type(exc).__name__)
-        return train_and_evaluate(spark, tables_dir, seed)["model"]
+    log.info("no stored churn model at %s; training one", path)
+    return train_and_evaluate(spark, tables_dir, seed)["model"]
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:

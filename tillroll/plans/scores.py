@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.binning import equal_width_bin
+from tillroll.functions.binning import unit_interval_bin
 from tillroll.functions.risk import RISK_BANDS, churn_prediction, risk_label
 from tillroll.operators import metrics
 from tillroll.operators.rfm import build_rfm_table
@@ -155,7 +155,7 @@ def evaluate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def probability_histogram_of(scores: DataFrame, prob: str = "churn_prob", bins: int = PROBABILITY_BINS) -> DataFrame:
     """Counts of probabilities in equal bins on [0, 1]; 1.0 falls in the last bin."""
-    binned = scores.select(equal_width_bin(F.col(prob), F.lit(0.0), F.lit(1.0), bins).alias("bin"))
+    binned = scores.select(unit_interval_bin(F.col(prob), bins).alias("bin"))
     counts = binned.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     grid = scores.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(F.broadcast(counts), "bin", "left").select(
@@ -306,9 +306,9 @@ PROBABILITY_HISTOGRAM_SQL = (
 , binned AS (
     SELECT CASE WHEN churn_prob >= 0 AND churn_prob <= 1 THEN
              least(greatest(
-               CASE WHEN churn_prob < floor(churn_prob / (1.0 / 40)) * (1.0 / 40) THEN floor(churn_prob / (1.0 / 40)) - 1
-                    WHEN churn_prob >= (floor(churn_prob / (1.0 / 40)) + 1) * (1.0 / 40) THEN floor(churn_prob / (1.0 / 40)) + 1
-                    ELSE floor(churn_prob / (1.0 / 40)) END, 0), 39) END AS bin
+               CASE WHEN churn_prob < floor(churn_prob * 40) / 40.0 THEN floor(churn_prob * 40) - 1
+                    WHEN churn_prob >= (floor(churn_prob * 40) + 1) / 40.0 THEN floor(churn_prob * 40) + 1
+                    ELSE floor(churn_prob * 40) END, 0), 39) END AS bin
     FROM latest
 )
 SELECT CAST(g.bin AS INTEGER) AS bin, g.bin / 40.0 AS lo, (g.bin + 1) / 40.0 AS hi, count(b.bin) AS count

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings that suit this workload: adaptive execution re-plans joins and
@@ -103,6 +104,17 @@ def stable_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "tillroll-store", *parts])
 
 
+def read_if_present(spark: SparkSession, path: str, schema=None):
+    """The Parquet table at ``path``, or None if nothing is stored there; other errors are raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
 

@@ -39,9 +39,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.cleaning import CLEAN_COLUMNS, clean_lines
+from tillroll.session import read_if_present
 from tillroll.sources.tables import INVOICE_LINE_SCHEMA, LINE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -68,27 +68,20 @@ _DELTA_SCHEMA = (
 _COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp_ntz"
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _append(df: DataFrame, path: str, partitions: list[str]) -> None:
     df.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def committed_attempts(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """(batch_id, attempt): the latest committed attempt of each batch (one row per batch)."""
-    commits = _read(spark, f"{out_dir.rstrip('/')}/commits", _COMMIT_SCHEMA)
+    commits = read_if_present(spark, f"{out_dir.rstrip('/')}/commits", _COMMIT_SCHEMA)
     if commits is None:
         return None
     return commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
 
 def _committed(spark: SparkSession, out_dir: str, path: str, schema) -> DataFrame | None:
-    stored = _read(spark, path, schema)
+    stored = read_if_present(spark, path, schema)
     attempts = committed_attempts(spark, out_dir)
     if stored is None or attempts is None:
         return None
