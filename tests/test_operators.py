@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import elapsed_days, round_half_even
 from tillroll.functions.risk import churn_prediction, risk_label
 from tillroll.functions.segments import segment_column
-from tillroll.operators import churn, clustering, metrics, rfm
+from tillroll.operators import churn, clustering, metrics, neighbours, rfm
 from tillroll.operators.cleaning import clean_lines, cleaning_funnel
 from tillroll.operators.neighbours import k_nearest
 from tillroll.operators.ordering import with_position, with_running_totals
@@ -239,28 +239,50 @@ def test_stratified_split_quotas(spark):
 def test_smote_adds_rows_between_minority_rows(spark):
     random.seed(5)
     rows = [(i, 0, [random.random(), random.random()]) for i in range(20)]
-    rows += [(100 + i, 1, [5 + random.random(), 5 + random.random()]) for i in range(6)]
+    rows += [(100 + i, 1, [5 + random.random(), 5 + random.random()]) for i in range(8)]
     df = spark.createDataFrame(rows, "customer_id long, churn int, features array<double>")
     out = churn.smote(df, seed=42).collect()
     new = [r for r in out if r.synthetic]
-    assert len(new) == 14 and all(r.churn == 1 and r.customer_id is None for r in new)
+    assert len(new) == 12 and all(r.churn == 1 and r.customer_id is None for r in new)
     minority = np.array([r[2] for r in rows if r[1] == 1])
-    lo, hi = minority.min(axis=0), minority.max(axis=0)
-    assert all(np.all(np.array(r.features) >= lo - 1e-12) and np.all(np.array(r.features) <= hi + 1e-12) for r in new)
+    nearest = {i: np.argsort(((minority - x) ** 2).sum(axis=1))[1:6] for i, x in enumerate(minority)}
+
+    def lies_between(new: np.ndarray, x: np.ndarray, other: np.ndarray) -> bool:
+        share = (new - x) / (other - x)
+        return share.max() - share.min() < 1e-9 and -1e-9 <= share[0] < 1
+
+    for r in new:
+        assert any(lies_between(np.array(r.features), minority[i], minority[j]) for i, near in nearest.items() for j in near)
     with pytest.raises(ValueError):
-        churn.smote(df.where("customer_id <> 105"), seed=42)
+        churn.smote(df.where("customer_id not in (105, 106, 107)"), seed=42)
 
 
 def test_k_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(1)
-    X = np.vstack([rng.normal(size=(150, 3)), np.zeros((10, 3))])
+    lines = np.column_stack([np.arange(40.0), np.zeros(40), np.ones(40)])
+    X = np.vstack([rng.normal(size=(150, 3)), np.zeros((30, 3)), lines, [[900.0, 0, 0]]])
     df = spark.createDataFrame([(i, [float(v) for v in X[i]]) for i in range(len(X))], "id long, f array<double>")
-    got = {(r.id, r.rank): r.distance for r in k_nearest(df, "id", "f", 5, start_window=2).collect()}
+    found = {(r.id, r["rank"]): (r.neighbour, r.distance) for r in k_nearest(df, "id", "f", 5, leaf=6).collect()}
+    assert len(found) == 5 * len(X)
     for i in range(len(X)):
         d = np.sqrt(((X - X[i]) ** 2).sum(axis=1))
-        d[i] = np.inf
-        best = sorted(d)[:5]
-        assert [got[(i, r)] for r in range(1, 6)] == pytest.approx(best)
+        best = sorted((d[j], j) for j in range(len(X)) if j != i)[:5]
+        assert [found[(i, r)][1] for r in range(1, 6)] == pytest.approx([b[0] for b in best])
+        assert [found[(i, r)][0] for r in range(1, 6)] == [b[1] for b in best]
+    some = k_nearest(df, "id", "f", 5, seekers=df.where("id in (3, 170)")).collect()
+    assert {(r.id, r["rank"]): (r.neighbour, r.distance) for r in some} == {k: v for k, v in found.items() if k[0] in (3, 170)}
+    few = k_nearest(df.where("id < 3"), "id", "f", 5)
+    assert few.count() == 6 and k_nearest(df.limit(0), "id", "f").isEmpty()
+
+
+def test_neighbour_search_compares_each_row_with_few_others(spark):
+    def boxes_per_row(n: int) -> float:
+        x = np.random.default_rng(n).normal(size=(n, 3)).tolist()
+        vectors = spark.createDataFrame([(i, [i], v) for i, v in enumerate(x)], "vector long, ids array<long>, at array<double>")
+        levels, placed = neighbours.box_tree(vectors, 3, leaf=32)
+        return neighbours.visited_boxes(placed, placed, levels, 3, k=5).count() / n
+
+    assert boxes_per_row(5000) < 2 * boxes_per_row(500)
 
 
 def test_pca_matches_numpy(spark, tables_dirs):

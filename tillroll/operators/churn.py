@@ -176,13 +176,6 @@ def smote(
     if d == 0:
         return real
     minority_rows = train.where(F.col(label) == minority).select("customer_id", "features")
-    near = k_nearest(minority_rows, "customer_id", "features", neighbours)
-    vec = minority_rows.select(F.col("customer_id").alias("neighbour"), F.col("features").alias("_nf"))
-    lists = (
-        near.join(vec, "neighbour")
-        .groupBy("customer_id")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "_nf"))).alias("_near"))
-    )
     # Base rows in turn: the i-th minority row (seeded order) seeds
     # floor(d / m) new rows, plus one for the first d mod m rows.
     ranked = with_position(
@@ -191,7 +184,15 @@ def smote(
         "_i",
     )
     per_row = F.lit(d // m) + F.when(F.col("_i") <= F.lit(d % m), F.lit(1)).otherwise(F.lit(0))
-    bases = ranked.join(lists, "customer_id").where(per_row > 0).select(
+    seeding = ranked.where(per_row > 0)
+    near = k_nearest(minority_rows, "customer_id", "features", neighbours, seekers=seeding)
+    vec = minority_rows.select(F.col("customer_id").alias("neighbour"), F.col("features").alias("_nf"))
+    lists = (
+        near.join(vec, "neighbour")
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "_nf"))).alias("_near"))
+    )
+    bases = seeding.join(lists, "customer_id").select(
         "customer_id", "features", "_near", "_i", F.explode(F.sequence(F.lit(1), per_row)).alias("_j")
     )
     draw = F.xxhash64(F.lit(f"smote-draw:{seed}"), F.col("customer_id"), F.col("_j"))

@@ -10,15 +10,13 @@
   and monetary value (descending), ties averaged, and map the mean rank to one
   of four names. The per-cluster table has k rows.
 - Silhouette uses plain Euclidean distance (MLlib's ``ClusteringEvaluator``
-  uses squared distance). Mean distances are measured against a seeded
-  reference sample of at most ``refs_per_cluster`` members per cluster, for a
-  seeded sample of at most ``max_points`` customers, so the work is bounded
-  whatever the number of customers; below those sizes it is exact.
+  uses squared distance), within a seeded sample of at most ``max_points``
+  customers; with no more customers than that it is exact.
 - k-means runs Lloyd's algorithm for many (k, start) configurations at once,
   one grouped aggregation per step for all of them, keeps the least-inertia
-  start per k, and refines the chosen fit to a fixed point. Starts are seeded
-  by k-means++ on a bounded seeded sample, as MLlib's own initialisation does on
-  the driver. Clusters are numbered by ascending mean of the first feature.
+  start per k, and refines the chosen fit to a fixed point. Starts are drawn by
+  k-means++ from all customers, again one aggregation per step. Clusters are
+  numbered by ascending mean of the first feature.
 """
 
 from __future__ import annotations
@@ -35,6 +33,9 @@ from tillroll.session import materialize
 Z_FEATURES = ["z_log_recency", "z_log_frequency", "z_log_monetary"]
 LOG_FEATURES = ["log_recency", "log_frequency", "log_monetary"]
 
+# Tasks that share the distances of a silhouette.
+SILHOUETTE_TASKS = 32
+
 # Cluster names by mean rank, best first, with the share of clusters each covers.
 CLUSTER_NAMES = [(0.25, "Champions"), (0.50, "Loyalists"), (0.75, "At Risk")]
 LAST_CLUSTER_NAME = "Lost / Hibernating"
@@ -116,31 +117,22 @@ def silhouette(
     features: Sequence[str] = Z_FEATURES,
     seed: int = 42,
     max_points: int = 5000,
-    refs_per_cluster: int = 1000,
 ) -> DataFrame:
     """One row (silhouette, n_used): mean silhouette with plain Euclidean distance.
 
-    Evaluated for a seeded sample of at most ``max_points`` rows against a
-    seeded reference sample of at most ``refs_per_cluster`` rows per cluster;
-    both are exact when the data is smaller. Null with fewer than two clusters.
+    Evaluated within one seeded sample of at most ``max_points`` rows: their
+    distances to each other, and the clusters they belong to. Exact when the
+    data is smaller. Null with fewer than two clusters.
     """
-    # Read three times below (sizes, reference draw, evaluation sample).
-    base = materialize(points.select(key, cluster, *features).where(F.col(cluster).isNotNull()))
-    sizes = base.groupBy(cluster).agg(F.count(F.lit(1)).alias("_size"))
-    # Reference rows: a uniform draw per cluster with about twice the quota,
-    # then an exact cut by hash order on that small draw (k rows of sizes).
-    u = (F.abs(seeded_key(key, seed, "silhouette-ref")) % F.lit(1_000_000)).cast("double") / F.lit(1e6)
-    draw = base.join(F.broadcast(sizes), cluster).where(
-        u < F.least(F.lit(1.0), F.lit(2.0 * refs_per_cluster) / F.col("_size"))
-    )
-    pick = Window.partitionBy(cluster).orderBy(seeded_key(key, seed, "silhouette-ref"), F.col(key))
-    refs = draw.withColumn("_i", F.row_number().over(pick)).where(F.col("_i") <= refs_per_cluster)
-    ref_array = refs.agg(
+    members = points.select(key, cluster, *features).where(F.col(cluster).isNotNull())
+    sampled = materialize(members.orderBy(seeded_key(key, seed, "silhouette-eval"), F.col(key)).limit(max_points))
+    sizes = sampled.groupBy(cluster).agg(F.count(F.lit(1)).alias("_size"))
+    ref_array = sampled.agg(
         F.collect_list(
             F.struct(F.col(key).alias("rk"), F.col(cluster).alias("rc"), *[F.col(f).alias(f"r_{f}") for f in features])
         )
     ).scalar()
-    evaluated = base.orderBy(seeded_key(key, seed, "silhouette-eval"), F.col(key)).limit(max_points)
+    evaluated = sampled.repartition(SILHOUETTE_TASKS, key)
     pairs = evaluated.withColumn("_ref", F.explode(ref_array)).where(F.col("_ref.rk") != F.col(key))
     dist = F.lit(0.0)
     for f in features:
@@ -165,15 +157,44 @@ def silhouette(
     )
 
 
-def _seed_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a bounded sample of points."""
-    centres = [sample[rng.integers(len(sample))]]
-    for _ in range(1, k):
-        d2 = np.min([((sample - c) ** 2).sum(axis=1) for c in centres], axis=0)
-        total = d2.sum()
-        idx = rng.integers(len(sample)) if total <= 0 else rng.choice(len(sample), p=d2 / total)
-        centres.append(sample[idx])
-    return np.array(centres)
+def _squared(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def _centre_table(spark, centres: dict[int, np.ndarray]) -> Column:
+    """The centres of every configuration as one array of (cfg, cs), a scalar subquery."""
+    rows = [(cfg, j, [float(v) for v in c]) for cfg, own in centres.items() for j, c in enumerate(own)]
+    table = spark.createDataFrame(rows, "cfg int, cluster int, c array<double>")
+    grouped = table.groupBy("cfg").agg(F.collect_list(F.struct("cluster", "c")).alias("cs"))
+    return grouped.agg(F.collect_list(F.struct("cfg", "cs"))).scalar()
+
+
+def _draw_starts(base: DataFrame, sizes: dict[int, int], seed: int) -> dict[int, np.ndarray]:
+    """k-means++ centres for each configuration, drawn from all rows ``_id``, ``_z``.
+
+    Each step draws one row per configuration with a chance in proportion to
+    its squared distance from the centres so far: every row draws an
+    exponential waiting time at that rate, and the shortest wins. Where all
+    rows lie on centres already, a configuration stays smaller.
+    """
+    centres: dict[int, list] = {cfg: [] for cfg in sizes}
+    for step in range(max(sizes.values())):
+        growing = {cfg: own for cfg, own in centres.items() if len(own) == step < sizes[cfg]}
+        if not growing:
+            break
+        if step:
+            away = lambda g: F.array_min(F.transform(g["cs"], lambda c: _squared(F.col("_z"), c["c"])))
+            rates = F.transform("_cfgs", lambda g: F.struct(g["cfg"].alias("cfg"), away(g).alias("rate")))
+            rows = base.withColumn("_cfgs", _centre_table(base.sparkSession, growing)).select("_id", "_z", F.explode(rates).alias("_r"))
+        else:
+            first = F.array(*[F.struct(F.lit(cfg).alias("cfg"), F.lit(1.0).alias("rate")) for cfg in growing])
+            rows = base.select("_id", "_z", F.explode(first).alias("_r"))
+        draw = F.pmod(F.xxhash64(F.lit(f"kmeans-start:{seed}:{step}"), "_id", "_r.cfg"), F.lit(1 << 53))
+        waiting = -F.log((draw + 1) / F.lit(float((1 << 53) + 1))) / F.col("_r.rate")
+        chosen = rows.where("_r.rate > 0").groupBy("_r.cfg").agg(F.min_by("_z", F.struct(waiting, "_id")).alias("c"))
+        for r in chosen.collect():
+            centres[r.cfg].append(r.c)
+    return {cfg: np.array(own) for cfg, own in centres.items()}
 
 
 def multi_start_kmeans(
@@ -181,87 +202,67 @@ def multi_start_kmeans(
     ks: Sequence[int],
     starts: int,
     seed: int = 42,
-    max_iter: int = 500,
-    tol: float = 1e-9,
+    tol: float = 0.0,
     features: Sequence[str] = Z_FEATURES,
-    sample_size: int = 2000,
 ) -> dict[tuple[int, int], tuple[float, np.ndarray]]:
     """Lloyd's k-means for every (k, start) at once; {(k, start): (inertia, centres)}.
 
-    Each start is seeded by k-means++ on a seeded sample of at most
-    ``sample_size`` points. Every Lloyd step is one aggregation over the
-    points for all configurations together: each point finds its nearest
-    centre in every configuration (the centres, at most sum(ks) x starts rows,
-    reach the rows as one array), and the new means come from a grouped
-    average. A configuration stops when no centre moves more than ``tol``.
-    Empty clusters keep their previous centre.
+    The first column of ``points`` is a unique key. Every Lloyd step is one
+    aggregation over the points for all configurations together: each point
+    finds its nearest centre in every configuration (the centres, at most
+    sum(ks) x starts rows, reach the rows as one array), and the new means
+    come from a grouped average. A configuration is finished when no point
+    changes its cluster, or no centre moves more than ``tol``. Empty clusters
+    keep their previous centre.
     """
-    spark = points.sparkSession
-    base = points.select(F.array(*[F.col(f).cast("double") for f in features]).alias("_z")).where(
+    key = points.columns[0]
+    base = points.select(F.col(key).alias("_id"), F.array(*[F.col(f).cast("double") for f in features]).alias("_z")).where(
         F.forall("_z", lambda v: v.isNotNull())
     ).persist()
     try:
-        sample_rows = (
-            points.select(F.array(*[F.col(f) for f in features]).alias("_z"), *[F.col(c) for c in points.columns[:1]])
-            .orderBy(F.xxhash64(F.lit(f"kmeans-init:{seed}"), F.col(points.columns[0])))
-            .limit(sample_size)
-            .collect()
-        )
-        sample = np.array([r[0] for r in sample_rows], dtype=float)
-        configs = {}
-        for k in ks:
-            for s in range(starts):
-                rng = np.random.default_rng([seed, k, s])
-                configs[(k, s)] = _seed_centres(sample, min(k, len(sample)), rng)
-        ids = {cfg: i for i, cfg in enumerate(configs)}
+        names = dict(enumerate((k, s) for k in ks for s in range(starts)))
+        configs = _draw_starts(base, {i: k for i, (k, _) in names.items()}, seed)
         active = set(configs)
-        inertia: dict[tuple[int, int], float] = {}
-        schema = "cfg int, cluster int, c array<double>"
-        for _ in range(max_iter):
-            if not active:
-                break
-            rows = [(ids[cfg], j, [float(v) for v in c]) for cfg in active for j, c in enumerate(configs[cfg])]
-            centres = spark.createDataFrame(rows, schema)
-            grouped = centres.groupBy("cfg").agg(F.collect_list(F.struct("cluster", "c")).alias("cs"))
-            table = grouped.agg(F.collect_list(F.struct("cfg", "cs"))).scalar()
-
-            def dist2(a, b):
-                return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-
+        inertia: dict[int, float] = {}
+        members: dict[int, dict] = {}
+        while active:
             nearest = F.transform(
                 F.col("_cfgs"),
                 lambda g: F.struct(
                     g["cfg"].alias("cfg"),
                     F.array_min(
-                        F.transform(g["cs"], lambda c: F.struct(dist2(F.col("_z"), c["c"]).alias("d"), c["cluster"].alias("j")))
+                        F.transform(g["cs"], lambda c: F.struct(_squared(F.col("_z"), c["c"]).alias("d"), c["cluster"].alias("j")))
                     ).alias("best"),
                 ),
             )
-            assigned = base.withColumn("_cfgs", table).select("_z", F.explode(nearest).alias("_a"))
+            table = _centre_table(base.sparkSession, {cfg: configs[cfg] for cfg in active})
+            assigned = base.withColumn("_cfgs", table).select("_id", "_z", F.explode(nearest).alias("_a"))
             means = assigned.groupBy(F.col("_a.cfg").alias("cfg"), F.col("_a.best.j").alias("cluster")).agg(
-                *[F.avg(F.element_at("_z", i + 1)).alias(f"m{i}") for i in range(len(features))],
+                F.array(*[F.avg(F.element_at("_z", i + 1)) for i in range(len(features))]).alias("mean"),
                 F.sum("_a.best.d").alias("sse"),
+                *_membership("_id"),
             )
-            by_id = {v: cfg for cfg, v in ids.items()}
-            result: dict[tuple[int, int], dict[int, tuple[np.ndarray, float]]] = {}
+            found: dict[int, dict] = {cfg: {} for cfg in active}
             for r in means.collect():
-                result.setdefault(by_id[r.cfg], {})[r.cluster] = (
-                    np.array([r[f"m{i}"] for i in range(len(features))]),
-                    r.sse,
-                )
-            for cfg in list(active):
+                found[r.cfg][r.cluster] = r
+            for cfg, own in found.items():
                 old = configs[cfg]
-                got = result.get(cfg, {})
-                new = np.array([got[j][0] if j in got else old[j] for j in range(len(old))])
-                inertia[cfg] = float(sum(v[1] for v in got.values()))
-                configs[cfg] = new
-                if np.max(np.abs(new - old)) <= tol:
+                configs[cfg] = np.array([own[j]["mean"] if j in own else old[j] for j in range(len(old))])
+                inertia[cfg] = float(sum(r.sse for r in own.values()))
+                now = {j: (r.rows, r.digest) for j, r in own.items()}
+                if now == members.get(cfg) or np.max(np.abs(configs[cfg] - old), initial=0.0) <= tol:
                     active.discard(cfg)
-        return {cfg: (inertia[cfg], configs[cfg]) for cfg in configs}
+                members[cfg] = now
+        return {names[cfg]: (inertia[cfg], configs[cfg]) for cfg in configs}
     finally:
         base.unpersist()
 
 
+def _membership(key: str) -> list[Column]:
+    """Number and combined hash of a cluster's members; both stay when no member changes."""
+    return [F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(key)).alias("digest")]
+
+
 def best_start(fits: dict, k: int) -> tuple[float, np.ndarray]:
     """The least-inertia start for k (first start on ties)."""
     options = sorted((inertia, s) for (kk, s), (inertia, _) in fits.items() if kk == k)
@@ -277,32 +278,24 @@ def centres_frame(spark, centres: np.ndarray, features: Sequence[str] = Z_FEATUR
 
 
 def lloyd_fixed_point(
-    points: DataFrame,
-    centres: DataFrame,
-    features: Sequence[str] = Z_FEATURES,
-    max_rounds: int = 100,
-    tol: float = 1e-12,
+    points: DataFrame, centres: DataFrame, features: Sequence[str] = Z_FEATURES
 ) -> tuple[DataFrame, DataFrame]:
-    """Assign points to the nearest centre and recompute means until nothing moves.
+    """Assign points to the nearest centre and recompute means until no point changes its cluster.
 
-    Each round is one grouped aggregate with k rows of output. Returns
-    (assigned points, final means); clusters left empty are dropped.
+    The first column of ``points`` is a unique key. Each round is one grouped
+    aggregate with k rows of output. Returns (assigned points, final means);
+    clusters left empty are dropped.
     """
-    spark = points.sparkSession
-    current = centres
-    assigned = None
-    for _ in range(max_rounds):
+    current, members = centres, None
+    while True:
         assigned = nearest_centre(points, current, "cluster", features, "cluster")
-        means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features])
-        new_rows = {r.cluster: np.array([r[f] for f in features]) for r in means.collect()}
-        old_rows = {r.cluster: np.array([r[f] for f in features]) for r in current.collect()}
-        current = spark.createDataFrame(
-            [(c, *[float(v) for v in new_rows[c]]) for c in sorted(new_rows)],
-            "cluster int, " + ", ".join(f"{f} double" for f in features),
-        )
-        if set(new_rows) == set(old_rows) and all(np.max(np.abs(new_rows[c] - old_rows[c])) <= tol for c in new_rows):
-            break
-    return assigned, current
+        means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features], *_membership(points.columns[0])).collect()
+        now = {r.cluster: (r.rows, r.digest) for r in means}
+        if now == members:
+            return assigned, current
+        rows = [(r.cluster, *[r[f] for f in features]) for r in sorted(means, key=lambda r: r.cluster)]
+        current = points.sparkSession.createDataFrame(rows, "cluster int, " + ", ".join(f"{f} double" for f in features))
+        members = now
 
 
 def renumber_by_first_feature(assigned: DataFrame, means: DataFrame, features: Sequence[str] = Z_FEATURES):

@@ -1,98 +1,112 @@
-"""Exact k nearest neighbours by a sorted-projection sweep.
-
-Rows are ordered by one coordinate j (the one with the largest spread). For two
-rows the gap in coordinate j never exceeds their Euclidean distance, so once a
-row's k-th best distance among the rows within ``w`` positions on each side is
-no larger than the coordinate gap to the first row outside that window, no
-unseen row can be closer. Rows not yet settled are searched again with a
-doubled window. Every round compares each open row with a bounded window of
-rows, never a whole group with itself; the result is exact.
-
-Positions come from range-partitioned slices (``operators.ordering``), and the
-window rows are fetched by equi-joins on position.
+"""Exact k nearest neighbours over a tree of boxes.
+
+Equal vectors are searched once. The distinct vectors are cut into boxes, each
+split at quantiles of its widest coordinate until it is small. A vector's
+neighbours in its own box bound how far its nearest ones can be, and from the
+top of the tree it only enters boxes within that bound. How many vectors it is
+compared with therefore depends on the box size, hardly on their number.
+
+Every level of the tree is a grouped aggregate and a join on box numbers, with
+its rows written to the checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import with_position
+from tillroll.session import ensure_checkpoint_dir
 
+# Parts that a box is split into.
+FANOUT = 4
+# Box tables of more rows are not broadcast.
+BROADCAST_ROWS = 100_000
 
-def _sq_dist(a: str, b: str):
-    return F.aggregate(
-        F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v
-    )
 
+def _total(dims: int, term) -> Column:
+    return reduce(Column.__add__, [term(i) * term(i) for i in range(dims)], F.lit(0.0))
 
-def k_nearest(points: DataFrame, key: str, features: str, k: int = 5, start_window: int = 16) -> DataFrame:
-    """For each row, its k nearest other rows: (key, rank 1..k, neighbour key, distance).
 
-    ``features`` is an array<double> column. Ties in distance go to the lower
-    neighbour key. Rows with fewer than k others get all of them.
+def box_tree(vectors: DataFrame, dims: int, leaf: int) -> tuple[list[tuple[DataFrame, bool]], DataFrame]:
+    """Boxes of every level, each with whether it is small, and the vectors with their final ``box``.
+
+    ``reach`` is a squared distance within which a vector has more than
+    ``leaf`` others; it is infinite if there are not so many.
     """
-    spark = points.sparkSession
-    dims = points.select(F.size(F.col(features)).alias("d")).agg(F.max("d")).first()[0] or 0
-    spreads = points.select(
-        *[F.stddev_pop(F.element_at(F.col(features), i + 1)).alias(f"s{i}") for i in range(dims)]
-    ).first()
-    axis = max(range(dims), key=lambda i: (spreads[i] or 0.0, -i)) if dims else 0
-    base = points.select(
-        F.col(key).alias("_id"),
-        F.col(features).alias("_f"),
-        F.element_at(F.col(features), axis + 1).alias("_p"),
+    rows = vectors.withColumn("box", F.lit(1).cast("long")).withColumn("reach", F.lit(float("inf")))
+    levels, leaves = [], []
+    while True:
+        each = lambda f: F.array(*[f(F.col("at")[i]) for i in range(dims)])
+        quantiles = [F.lit(q / FANOUT) for q in range(1, FANOUT)]
+        boxes = rows.groupBy("box").agg(
+            F.count("*").alias("size"), each(F.min).alias("low"), each(F.max).alias("high"),
+            each(lambda c: F.percentile_approx(c, F.array(*quantiles), F.lit(1000))).alias("cuts"),
+        ).checkpoint()
+        few = boxes.count() <= BROADCAST_ROWS
+        levels.append((boxes.select("box", (F.col("size") > leaf).alias("split"), "low", "high"), few))
+        placed = rows.join(F.broadcast(boxes) if few else boxes, "box")
+        leaves.append(placed.where(F.col("size") <= leaf).select(*rows.columns))
+        widths = F.array(*[F.struct((F.col("high")[i] - F.col("low")[i]).alias("width"), F.lit(i).alias("axis")) for i in range(dims)])
+        split = placed.where(F.col("size") > leaf).withColumn("axis", F.array_max(widths)["axis"])
+        value, top, cuts = (F.get(c, F.col("axis")) for c in ("at", "high", "cuts"))
+        above = reduce(Column.__add__, [(value > cuts[q]).cast("int") for q in range(FANOUT - 1)])
+        # Where most values equal the largest one, those form a part of their own.
+        part = F.when(cuts[0] < top, above).otherwise((value == top).cast("int"))
+        corner = _total(dims, lambda i: F.greatest(F.col("at")[i] - F.col("low")[i], F.col("high")[i] - F.col("at")[i]))
+        rows = split.select(*vectors.columns, (F.col("box") * FANOUT + part).alias("box"), corner.alias("reach")).checkpoint()
+        if rows.isEmpty():
+            return levels, reduce(DataFrame.union, leaves).checkpoint()
+
+
+def visited_boxes(sought: DataFrame, placed: DataFrame, levels: list[tuple[DataFrame, bool]], dims: int, k: int) -> DataFrame:
+    """Every small box that may hold one of the k + 1 nearest vectors of each sought one: ``vector``, ``at``, ``box``."""
+    squared = _total(dims, lambda i: F.col("at")[i] - F.col("there")[i])
+    at_home = (
+        sought.join(placed.select("box", F.col("at").alias("there")), "box")
+        .groupBy("vector", "at", "reach").agg(F.array_sort(F.collect_list(squared)).alias("near"))
     )
-    placed = with_position(base, [F.col("_p"), F.col("_id")], "_pos").persist()
-    n = placed.count()
-    by_pos = placed.select(
-        F.col("_pos").alias("_npos"), F.col("_id").alias("_nid"), F.col("_f").alias("_nf"), F.col("_p").alias("_np")
+    bound = F.least("reach", F.coalesce(F.get("near", F.lit(k)), F.lit(float("inf"))))
+    front = at_home.select("vector", "at", bound.alias("bound"), F.lit(1).cast("long").alias("box")).checkpoint()
+    outside = _total(dims, lambda i: F.greatest(F.col("low")[i] - F.col("at")[i], F.col("at")[i] - F.col("high")[i], F.lit(0.0)))
+    visits = []
+    for boxes, few in levels:
+        entered = front.join(F.broadcast(boxes) if few else boxes, "box").where(outside <= F.col("bound")).checkpoint()
+        visits.append(entered.where("not split").select("vector", "at", "box"))
+        parts = F.explode(F.array(*[F.col("box") * FANOUT + p for p in range(FANOUT)]))
+        front = entered.where("split").select("vector", "at", "bound", parts.alias("box"))
+    return reduce(DataFrame.union, visits)
+
+
+def k_nearest(points: DataFrame, key: str, features: str, k: int = 5, seekers: DataFrame | None = None, leaf: int = 32) -> DataFrame:
+    """The k nearest other rows of each row: ``key``, ``rank`` from 1, ``neighbour`` and ``distance``.
+
+    ``features`` is an array<double> column of one length without nulls, and
+    ``key`` is unique. Ties go to the lower key; rows with fewer than k others
+    get all of them. With ``seekers``, a table of keys, only those rows are
+    searched for.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    given = points.select(F.col(key).alias("id"), F.col(features).alias("at"))
+    # A row and its k nearest are among the k + 1 lowest keys of each vector.
+    copies = Window.partitionBy("at").orderBy("id")
+    lowest = given.withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
+    vectors = lowest.groupBy("at").agg(F.array_sort(F.collect_list("id")).alias("ids")).withColumn("vector", F.col("ids")[0]).checkpoint()
+    first = vectors.first()
+    dims = len(first["at"]) if first else 1
+    levels, placed = box_tree(vectors, dims, max(leaf, k + 1))
+
+    asking = given if seekers is None else given.join(seekers.select(F.col(key).alias("id")), "id", "left_semi")
+    sought = placed.join(asking.select("at").distinct(), "at", "left_semi").select("vector", "at", "box", "reach")
+    others = placed.select("box", F.col("at").alias("there"), "ids")
+    squared = _total(dims, lambda i: F.col("at")[i] - F.col("there")[i])
+    compared = visited_boxes(sought, placed, levels, dims, k).join(others, "box").select("vector", squared.alias("squared"), F.explode("ids").alias("neighbour"))
+    nearest = Window.partitionBy("vector").orderBy("squared", "neighbour")
+    best = compared.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= k + 1)
+    lists = best.groupBy("vector").agg(F.array_sort(F.collect_list(F.struct("squared", "neighbour"))).alias("near"))
+    own = F.slice(F.filter("near", lambda n: n["neighbour"] != F.col("id")), 1, k)
+    found = asking.join(vectors.select("at", "vector"), "at").join(lists, "vector").select("id", own.alias("own"))
+    return found.select("id", F.posexplode("own").alias("nth", "one")).select(
+        F.col("id").alias(key), (F.col("nth") + 1).alias("rank"), F.col("one.neighbour").alias("neighbour"), F.sqrt("one.squared").alias("distance")
     )
-    settled = None
-    open_rows = placed
-    w = max(1, start_window)
-    while True:
-        offsets = F.filter(F.sequence(F.lit(-w), F.lit(w)), lambda o: o != 0)
-        wanted = open_rows.select("_id", "_f", "_p", "_pos", F.explode(offsets).alias("_o")).withColumn(
-            "_npos", F.col("_pos") + F.col("_o")
-        )
-        cands = wanted.join(by_pos, "_npos").withColumn("_d2", _sq_dist("_f", "_nf"))
-        order = Window.partitionBy("_id").orderBy("_d2", "_nid")
-        best = cands.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
-        # Settled when the k-th distance is within the coordinate gap to the
-        # first rows outside the window (or the window already spans all rows).
-        edges = open_rows.select(
-            "_id", "_p", (F.col("_pos") - F.lit(w + 1)).alias("_lpos"), (F.col("_pos") + F.lit(w + 1)).alias("_rpos")
-        )
-        left = by_pos.select(F.col("_npos").alias("_lpos"), F.col("_np").alias("_lp"))
-        right = by_pos.select(F.col("_npos").alias("_rpos"), F.col("_np").alias("_rp"))
-        gaps = (
-            edges.join(left, "_lpos", "left")
-            .join(right, "_rpos", "left")
-            .select(
-                "_id",
-                F.least(
-                    F.coalesce(F.col("_p") - F.col("_lp"), F.lit(float("inf"))),
-                    F.coalesce(F.col("_rp") - F.col("_p"), F.lit(float("inf"))),
-                ).alias("_gap"),
-            )
-        )
-        kth = best.groupBy("_id").agg(F.max("_d2").alias("_kd2"), F.count(F.lit(1)).alias("_got"))
-        status = gaps.join(kth, "_id", "left").withColumn(
-            "_done",
-            (F.lit(2 * w) >= F.lit(n - 1))
-            | ((F.col("_got") >= k) & (F.col("_gap") * F.col("_gap") >= F.col("_kd2"))),
-        )
-        done_ids = status.where("_done").select("_id")
-        round_best = best.join(done_ids, "_id").select(
-            F.col("_id").alias(key), F.col("_rank").alias("rank"), F.col("_nid").alias("neighbour"),
-            F.sqrt("_d2").alias("distance"),
-        ).checkpoint(eager=True)
-        settled = round_best if settled is None else settled.unionByName(round_best)
-        still_open = status.where(~F.col("_done")).select("_id")
-        open_rows = placed.join(still_open, "_id").checkpoint(eager=True)
-        if open_rows.isEmpty():
-            break
-        w *= 2
-    placed.unpersist()
-    return settled if settled is not None else spark.createDataFrame([], f"{key} long, rank int, neighbour long, distance double")
