@@ -85,7 +85,7 @@ def _committed(spark: SparkSession, out_dir: str, path: str, schema) -> DataFram
     attempts = committed_attempts(spark, out_dir)
     if stored is None or attempts is None:
         return None
-    return stored.join(F.broadcast(attempts), ["batch_id", "attempt"], "left_semi")
+    return stored.join(attempts, ["batch_id", "attempt"], "left_semi")
 
 
 class InvoiceLineSink:
