@@ -25,6 +25,16 @@ def test_mixed_up_values_are_another_question(spark):
     assert [r.doc_id for r in found.collect()] == [1]
 
 
+def test_each_occurrence_is_judged_by_itself(spark):
+    other = QUESTION.replace("Anna", "Carla").replace("Boris", "Dmitri").replace("12", "30").replace("7", "4")
+    clauses = "In a class Tom has 3 apples, Anna has 5 apples, Boris has 7 apples and Carla has 9 apples, so how many apples do they have in all?"
+    longer = clauses.replace("Boris has", "Boris now has")
+    docs = spark.createDataFrame([(1, f"{other}. {QUESTION}"), (2, clauses), (3, f"{other}. {longer}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, QUESTION), (2, clauses)], "item_id long, text string")
+    found = decontamination.contaminated(docs, items, containment=0.7).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 1), (3, 2)]
+
+
 def test_licence_notices(spark):
     notices = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, text string")
     docs = [(i, f"Some text.\n{text.upper()}. More text") for i, text in enumerate(licenses.NOTICES.values())]

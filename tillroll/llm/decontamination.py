@@ -4,7 +4,7 @@ Numbers, mid-sentence capitalised words and units after a number become typed
 placeholders, so that a question and its re-parameterised copy have the same
 template. Five-word template windows are joined by hash; where enough of a
 question's windows occur in a document, the values in the placeholders must map
-consistently from the question to the document.
+consistently from the question to one of its occurrences there.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, ag
 
     ``containment`` is the least share of the item's template windows that the
     document must have, ``agreement`` the least share of placeholder values that
-    must map to one value each. Items of fewer than five words are never found;
+    must map to one value each within one occurrence. Items of fewer than five words are never found;
     null texts hold nothing; rows that repeat an id count as one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -94,38 +94,64 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, ag
         .where(F.col("matched") >= F.col("windows") * containment)
         .checkpoint()
     )
-    slots = slot_agreement(docs, found, windows, n_windows)
+    judged = occurrence_agreement(docs, found, windows, n_windows, containment)
     return (
-        found.join(slots, ["doc_id", "item_id"], "left")
+        found.join(judged, ["doc_id", "item_id"])
         .where(F.coalesce("agreement", F.lit(1.0)) >= agreement)
         .select("doc_id", "item_id", "matched", "windows", (F.col("matched") / F.col("windows")).alias("containment"), "agreement")
     )
 
 
-def slot_agreement(docs: DataFrame, found: DataFrame, windows: DataFrame, n_windows: int) -> DataFrame:
-    """Share of placeholder places of each pair whose value is the usual one for the item's value.
+def occurrence_agreement(docs: DataFrame, found: DataFrame, windows: DataFrame, n_windows: int, containment: float) -> DataFrame:
+    """Best ``agreement`` of any occurrence of each pair's item in its document.
 
-    Pairs whose item has no placeholder in a matched window have no row.
+    An occurrence's agreement is the share of its placeholder places whose value
+    is the usual one there for the item's value; the result is null if an occurrence has no placeholders.
+    Windows at one shift (document place minus item place) are an exact copy.
+    Added or missing words change the shift within a copy, so windows are also
+    judged together over shifts that differ by less than the item's length, and
+    over the whole document. There, each of the item's windows is taken from the
+    shift that has most of them, as parallel clauses also match one another.
     """
-    slotted = windows.where(F.exists("item_words", _is_slot))
-    pairs = found.join(small_side(slotted.select("item_id").distinct(), n_windows), "item_id", "left_semi")
-    wanted = pairs.select("doc_id").distinct()
-    words = (
-        docs.select("doc_id", "text")
-        .join(small_side(wanted, found.count()), "doc_id", "left_semi")
-        .select("doc_id", template_words(F.col("text")).alias("words"))
-    )
+    pair = ["doc_id", "item_id"]
+    wanted = found.select("doc_id").distinct()
+    texts = docs.select("doc_id", "text").join(small_side(wanted, found.count()), "doc_id", "left_semi")
+    words = texts.select("doc_id", F.xxhash64("text").alias("copy"), template_words(F.col("text")).alias("words"))
     typed = words.withColumn("codes", _codes("words")).withColumn("starts", _starts("words"))
-    placed = typed.select("doc_id", "words", "codes", F.explode_outer("starts").alias("start")).select(
-        "doc_id", F.slice("words", F.col("start") + 1, WINDOW).alias("doc_words"), _window_hash(F.col("start")).alias("hash")
+    placed = typed.select("doc_id", "copy", "words", "codes", F.explode_outer("starts").alias("start")).select(
+        "doc_id", "copy", "start", F.slice("words", F.col("start") + 1, WINDOW).alias("doc_words"), _window_hash(F.col("start")).alias("hash")
+    )
+    aligned = placed.join(small_side(windows, n_windows), "hash").join(found.select(*pair), pair, "left_semi")
+    shifts = (
+        aligned.repartition(*pair)
+        .groupBy(*pair, "windows", "copy", (F.col("start") - F.col("at")).cast("long").alias("shift"))
+        .agg(F.collect_set(F.struct("at", "item_words", "doc_words")).alias("places"))
+        .withColumn("support", F.size("places"))
+    )
+    # Two bands of half an item's length each: close shifts share one, two whole copies never do.
+    band = F.floor(F.col("shift") / F.floor((F.col("windows") + WINDOW - 1) / 2))
+    key = lambda kind, copy, at: F.struct(F.lit(kind).alias("kind"), copy.alias("copy"), at.alias("at"))
+    whole = F.when(F.col("support") >= F.col("windows") * containment, key(0, F.col("copy"), F.col("shift")))
+    keys = F.array(whole, key(1, F.col("copy"), band), key(1, F.col("copy"), band - 1), key(2, F.lit(0).cast("long"), F.lit(0).cast("long")))
+    group = [*pair, "occurrence"]
+    best = (
+        shifts.select("*", F.explode(keys).alias("occurrence")).where("occurrence is not null")
+        .select(*group, "windows", "support", "shift", F.explode("places").alias("place"))
+        .groupBy(*group, "windows", "place.at")
+        .agg(F.max(F.struct("support", -F.col("shift"), "place")).alias("best"))
     )
-    aligned = placed.join(small_side(slotted, n_windows), "hash").join(pairs.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
-    values = aligned.select("doc_id", "item_id", F.explode(F.arrays_zip("item_words", "doc_words")).alias("slot")).select(
-        "doc_id", "item_id", F.col("slot.item_words").alias("asked"), F.col("slot.doc_words").alias("told")
+    held = (
+        best.groupBy(*group, "windows").agg(F.collect_list("best.place").alias("places"))
+        .where(F.size("places") >= F.col("windows") * containment)
+        .select(*group, F.explode("places").alias("place"))
+        .select(*group, F.explode(F.arrays_zip("place.item_words", "place.doc_words")).alias("slot"))
+        .select(*group, F.col("slot.item_words").alias("asked"), F.col("slot.doc_words").alias("told"))
     )
-    counted = values.where(_is_slot(F.col("asked"))).groupBy("doc_id", "item_id", "asked", "told").count()
-    usual = counted.groupBy("doc_id", "item_id", "asked").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    return usual.groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("agreement"))
+    counted = held.groupBy(*group, F.when(_is_slot(F.col("asked")), F.col("asked")).alias("asked"), F.when(_is_slot(F.col("asked")), F.col("told")).alias("told")).count()
+    usual = counted.groupBy(*group, "asked").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    slots = lambda n: F.sum(F.when(F.col("asked").isNotNull(), F.col(n)))
+    shares = usual.groupBy(*group).agg((slots("most") / slots("all")).alias("share"))
+    return shares.groupBy(*pair).agg(F.when(F.count("share") == F.count("*"), F.max("share")).alias("agreement"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
