@@ -35,6 +35,16 @@ def test_each_occurrence_is_judged_by_itself(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 1), (3, 2)]
 
 
+def test_names_are_found_wherever_they_stand(spark):
+    item = "Tom has 3 red apples. Anna has 5 more apples than he. Boris has 7 green pears, so how many do all of them have?"
+    other = item.replace("Tom", "Egon").replace("Anna", "Carla").replace("Boris", "Dmitri").replace("3", "4")
+    broken = QUESTION.replace("Anna", "\nAnna").replace("Boris", "  (Boris)")
+    docs = [(1, other), (2, f"we read: {item.lower()}"), (3, QUESTION.lower()), (4, broken), (5, QUESTION.upper()), (6, broken.replace("Anna", "Carla"))]
+    items = spark.createDataFrame([(1, item), (2, QUESTION)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 2)]
+
+
 def test_licence_notices(spark):
     notices = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, text string")
     docs = [(i, f"Some text.\n{text.upper()}. More text") for i, text in enumerate(licenses.NOTICES.values())]
