@@ -54,6 +54,18 @@ def test_page_text_keeps_structure_and_leaves_out_what_is_hidden():
     assert html_text.visible_text("</p></td><td>x" + "<div>" * 3000 + "deep") == "x\ndeep"
 
 
+def test_an_open_head_ends_where_the_page_begins():
+    assert html_text.visible_text("<html><head><meta charset=utf-8><title>no</title><style>no</style><body><p>One<p>Two") == "One\n\nTwo"
+    assert html_text.visible_text("<head><title>no</title><p>One") == html_text.visible_text("<head><title>no</title> One") == "One"
+    assert html_text.visible_text("<head><template><p>no</p></template><noscript><p>no</p></noscript></head>One") == "One"
+
+
+def test_cells_keep_the_lines_of_their_blocks():
+    inner = "<table><tr><td>x<td>y<tr><td>1<td>2</table>"
+    page = f"<table><tr><td>Menu<td><p>One<p>Two<ul><li>a<li>b</ul><pre>p\n  q</pre>{inner}<tr><td><p>k</p><td>v<br>w</table>end"
+    assert html_text.visible_text(page) == "Menu\n\nOne\n\nTwo\n\n- a\n- b\n\np\n  q\n\nx | y\n1 | 2\n\nk    | v w\n\nend"
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a", "t"), (1, "<p>a", "t"), (2, None, "t"), (3, "", None)], "page_id long, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, "a"), (1, "a"), (2, ""), (3, "")]

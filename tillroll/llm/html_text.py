@@ -14,6 +14,8 @@ from tillroll.llm.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head script style template noscript iframe object svg canvas select textarea datalist title".split())
+# Any other tag, or text, ends an open head.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure form".split())
 BLOCKS = PARAGRAPHS | set("address article aside body dd details div dt fieldset figcaption footer header hr html li main nav section summary tr caption".split())
 # A start tag ends these open elements, unless one of the second set lies between.
@@ -45,6 +47,8 @@ class PageText(HTMLParser):
         self.open = [Element("", False)]
         # The page, and within it each open table cell, collects its own text.
         self.sinks: list[list[str]] = [[]]
+        # Whether each of them holds block elements.
+        self.blocks = [False]
 
     def _break(self, lines: int) -> None:
         """End the current line, and leave ``lines - 1`` empty ones."""
@@ -71,7 +75,8 @@ class PageText(HTMLParser):
             if element.hidden:
                 continue
             if element.tag in ("td", "th") and len(self.sinks) > 1:
-                cell = " ".join("".join(self.sinks.pop()).split())
+                cell = "".join(self.sinks.pop())
+                cell = cell.strip("\n").rstrip() if self.blocks.pop() else " ".join(cell.split())
                 table = self.open[self._nearest({"table"})]
                 if not table.rows:
                     table.rows.append([])
@@ -82,23 +87,38 @@ class PageText(HTMLParser):
                 self._break(2 if element.tag in PARAGRAPHS and not self._nearest({"li"}) else 1)
 
     def _table(self, rows: list[list[str]]) -> None:
+        """Write rows as lines of aligned cells; where a cell has several lines, the row's cells follow one another."""
         widths: list[int] = []
         for row in rows:
             widths += [0] * (len(row) - len(widths))
             for column, cell in enumerate(row):
-                widths[column] = max(widths[column], len(cell))
+                widths[column] = max(widths[column], len(cell) if "\n" not in cell else 0)
         # One very long cell does not pad its whole column.
         widths = [min(w, 40) for w in widths]
         for row in filter(None, rows):
+            if any("\n" in cell for cell in row):
+                for cell in filter(None, row):
+                    self._break(2)
+                    self.sinks[-1] += [cell, "\n"]
+                self._break(2)
+                continue
             self.sinks[-1] += [" | ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip(), "\n"]
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self._close_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS and (at := self._nearest({"p"}, {"td", "th", "table"})):
             self._close_to(at)
         if tag in ENDS and (at := self._nearest(*ENDS[tag])):
             self._close_to(at)
         given = dict(attrs)
         hidden = self.open[-1].hidden or tag in UNSEEN or "hidden" in given or bool(CONCEALED.search(given.get("style") or ""))
+        if tag in BLOCKS and not hidden:
+            self.blocks[-1] = True
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
                 self.sinks[-1].append("\n")
@@ -112,6 +132,7 @@ class PageText(HTMLParser):
                 self.open[self._nearest({"table"})].rows.append([])
             elif tag in ("td", "th") and self._nearest({"table"}):
                 self.sinks.append([])
+                self.blocks.append(False)
             elif tag in ("td", "th"):
                 tag = "span"
         self.open.append(Element(tag, hidden))
@@ -129,6 +150,8 @@ class PageText(HTMLParser):
             self._close_to(at)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self.open[-1].hidden:
             return
         sink = self.sinks[-1]
