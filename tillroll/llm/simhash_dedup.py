@@ -5,7 +5,9 @@ Two fingerprints that differ in at most ``2 * h`` bits share a third one within
 bits, rows meet on variants, and fingerprints that meet are linked. A variant's
 leading bits are the shuffle key, and the task that holds a key spells out the
 variants of its rest: a fingerprint of 64 bits has 2,081 variants within two
-bits, but only some tens of leading parts to shuffle.
+bits, but only some tens of leading parts to shuffle. Edited copies of one
+document share most bits, so where too many fingerprints have the same leading
+part, their whole variants are shuffled instead.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import read_table, small_side
 from tillroll.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -29,6 +31,8 @@ BITS = 64
 BLOCK = 1 << 16
 # Fingerprints that share all leading bits, on average: their variants take a few megabytes.
 PER_CELL = 256
+# More fingerprints than this do not meet within one task: at some 30 KB each, they take up to 120 MB.
+CROWDED = 4096
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -131,7 +135,26 @@ def link_fingerprints(prints: DataFrame, distinct: int, max_bits: int) -> DataFr
     dealt = prints.select("bits", "node", F.explode(spent).alias("flip")).select(
         F.shiftrightunsigned("bits", free).bitwiseXOR(F.col("flip.mask")).alias("cell"), "bits", "node", "flip.left"
     )
-    return dealt.groupBy("cell").applyInPandas(lambda cell: meet(cell, free), "a long, b long").distinct()
+    crowded = dealt.groupBy("cell").count().where(F.col("count") > CROWDED).select("cell").checkpoint()
+    n_crowded = crowded.count()
+    few = dealt.join(small_side(crowded, n_crowded), "cell", "left_anti") if n_crowded else dealt
+    links = few.groupBy("cell").applyInPandas(lambda cell: meet(cell, free), "a long, b long")
+    if n_crowded:
+        links = links.union(meet_in_rows(dealt.join(small_side(crowded, n_crowded), "cell", "left_semi"), free, half))
+    return links.distinct()
+
+
+def meet_in_rows(dealt: DataFrame, free_bits: int, most: int) -> DataFrame:
+    """Link fingerprints as ``meet`` does, with one row per variant.
+
+    However many fingerprints there are, those that share a variant are few, as
+    they are distinct and at most ``most`` bits away from it.
+    """
+    masks = [(left, int(m)) for left in range(most + 1) for m in flips(free_bits, left)]
+    spelled = dealt.join(F.broadcast(dealt.sparkSession.createDataFrame(masks, "left int, mask long")), "left")
+    low = F.col("bits").bitwiseAND(F.lit((1 << free_bits) - 1)).bitwiseXOR(F.col("mask"))
+    variants = spelled.select(F.shiftleft("cell", free_bits).bitwiseOR(low).alias("variant"), F.col("node").alias("a"))
+    return variants.select("a", F.min("a").over(Window.partitionBy("variant")).alias("b")).where("a != b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
