@@ -88,10 +88,18 @@ def test_elapsed_days_floors_elapsed_time(spark):
     assert [r[0] for r in df.select(elapsed_days(F.col("a"), F.col("b"))).collect()] == [1, -1, 1]
 
 
+def scores_of(spark, frequencies: list[int]) -> list[tuple[int, int]]:
+    """f_score and m_score of customers 0, 1, ... whose monetary value falls as their frequency rises."""
+    rows = [(i, 1, f, Decimal(-f)) for i, f in enumerate(frequencies)]
+    customers = spark.createDataFrame(rows, "customer_id long, recency long, frequency long, monetary decimal(38,3)")
+    return [(r.f_score, r.m_score) for r in rfm.add_scores(customers).orderBy("customer_id").collect()]
+
+
 def test_rank_scores_follow_qcut_on_ranks(spark):
-    df = spark.createDataFrame([(i, 7) for i in range(1, 8)], "pos long, n long")
-    got = [r[0] for r in df.orderBy("pos").select(rfm.rank_score(F.col("pos"), F.col("n"), 5)).collect()]
-    assert got == [1, 1, 2, 3, 4, 5, 5]
+    got = scores_of(spark, list(range(1, 8)))
+    assert got == [(1, 5), (1, 5), (2, 4), (3, 3), (4, 2), (5, 1), (5, 1)]
+    assert [f for f, _ in scores_of(spark, [3] * 7)] == [1, 1, 2, 3, 4, 5, 5]
+    assert scores_of(spark, [4]) == [(1, 1)]
 
 
 def test_recency_scores_close_bins_on_the_right(spark):
@@ -371,6 +379,4 @@ def test_rank_scores_match_pandas_qcut(spark, n):
 
     ranks = pd.Series(range(1, n + 1)).rank(method="first")
     expected = (pd.qcut(ranks, 5, labels=False) + 1).tolist()
-    df = spark.createDataFrame([(i, n) for i in range(1, n + 1)], "pos long, n long")
-    got = [r[0] for r in df.orderBy("pos").select(rfm.rank_score(F.col("pos"), F.col("n"), 5)).collect()]
-    assert got == expected
+    assert [f for f, _ in scores_of(spark, list(range(1, n + 1)))] == expected

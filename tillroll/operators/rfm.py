@@ -8,23 +8,28 @@ by customer id, as ``qcut`` of ranks does. Then come the composite score, the
 rule segment, the churn flag and log features.
 
 Scale: the per-customer aggregate is a partial aggregation, so the wholesale
-account with a tenth of all lines is combined on the map side. Ranks use
-range-partitioned slices (``operators.ordering``), never a single-partition
-window. Recency is in days, a small domain, so its quantiles use Spark's exact
-``percentile``.
+account with a tenth of all lines is combined on the map side. A score changes at
+four customers only: they are picked from range-partitioned slices of (value,
+customer) pairs, and every other customer is compared with them. Recency is in
+days, a small domain, so its quantiles use Spark's exact ``percentile``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.functions.numeric import ceil_div_nonneg, elapsed_days
+from tillroll.functions.numeric import elapsed_days, floor_div
 from tillroll.functions.segments import DEFAULT_SEGMENT_RULES, Rule, segment_column
 from tillroll.operators.ordering import with_position
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import materialize
+
+# Measures scored by rank, by the first letter of their score.
+RANKED = {"f": "frequency", "m": "monetary"}
 
 RFM_COLUMNS = [
     "customer_id",
@@ -53,6 +58,11 @@ def purchase_metrics(clean: DataFrame) -> DataFrame:
     )
 
 
+def wall_clock(time: dt.datetime | None) -> Column:
+    """A constant time without zone. Passed as text: a time literal would go through the session's time zone."""
+    return F.lit(time and time.isoformat(" ")).cast("timestamp_ntz")
+
+
 def default_snapshot(metrics: DataFrame) -> Column:
     """Latest purchase over all customers plus one day, as a scalar subquery."""
     return metrics.agg(F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).scalar()
@@ -70,7 +80,7 @@ def rfm_metrics(clean: DataFrame, snapshot: dt.datetime | Column | None = None)
     elif isinstance(snapshot, Column):
         snap = snapshot
     else:
-        snap = F.lit(snapshot).cast("timestamp_ntz")
+        snap = wall_clock(snapshot)
     return metrics.select(
         "customer_id",
         "last_purchase",
@@ -80,29 +90,79 @@ def rfm_metrics(clean: DataFrame, snapshot: dt.datetime | Column | None = None)
     )
 
 
-def rank_score(position: Column, n: Column, q: int) -> Column:
-    """Bucket rank i of n into 1..q as ``qcut`` on ranks does: max(1, ceil((i-1)q/(n-1)))."""
-    raw = ceil_div_nonneg((position - F.lit(1)) * F.lit(q), n - F.lit(1))
-    return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw)).cast("int")
-
-
-def add_scores(metrics: DataFrame, q: int = 5) -> DataFrame:
-    """Add r_score, f_score, m_score (1..q) and rfm_score = (r + f + m) / 3."""
-    with_f = with_position(metrics, [F.col("frequency"), F.col("customer_id")], "_f_pos")
-    ranked = with_position(with_f, [F.col("monetary"), F.col("customer_id")], "_m_pos")
-    n = ranked.agg(F.count(F.lit(1))).scalar()
-    probs = [i / q for i in range(1, q)]
-    edges = ranked.agg(F.percentile(F.col("recency"), F.array(*[F.lit(p) for p in probs]))).scalar()
-    below = F.lit(0)
-    for i in range(1, q):
-        below = below + F.when(F.element_at(edges, i) < F.col("recency"), 1).otherwise(0)
-    scored = ranked.withColumn("r_score", (F.lit(q) - below).cast("int"))
-    scored = scored.withColumn("f_score", rank_score(F.col("_f_pos"), n, q))
-    scored = scored.withColumn("m_score", rank_score(F.col("_m_pos"), n, q))
-    scored = scored.withColumn(
-        "rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("double") / F.lit(3.0)
+def score_cuts(metrics: DataFrame, q: int = 5, within: Sequence[str] = ()) -> DataFrame:
+    """Where the scores change: one row per group of ``within``, or a single row.
+
+    ``r1`` to ``r<q-1>`` are the interpolated quantiles of recency. ``f<k>`` and
+    ``m<k>`` are (value, customer_id) of the customer after whom the score is
+    above k, in ascending order of frequency or monetary value. Only these two
+    columns pass through the ordering, not the customers' full rows.
+    """
+    steps = range(1, q)
+    narrow = metrics.select(
+        *within,
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), _money(c).alias("value")) for m, c in RANKED.items()])),
+        "customer_id",
+    )
+    placed = with_position(narrow, [*within, "measure", "value", "customer_id"], "position")
+    # Customer i of n scores ceil((i - 1) q / (n - 1)), which exceeds k once i - 1 is over k (n - 1) / q.
+    wanted = (
+        placed.groupBy(*within, "measure")
+        .agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
+        .select(F.col("first"), F.col("n"), F.explode(F.array(*[F.lit(k) for k in steps])).alias("k"))
+        .select("k", (F.col("first") + floor_div(F.col("k") * (F.col("n") - 1), q)).alias("position"))
+    )
+    # A few rows per group.
+    at_cuts = placed.join(F.broadcast(wanted), "position")
+    ranks = at_cuts.groupBy(*within).agg(*[
+        F.max(F.when((F.col("measure") == m) & (F.col("k") == k), F.struct("value", "customer_id"))).alias(f"{m}{k}")
+        for m in RANKED for k in steps
+    ])
+    days = metrics.groupBy(*within).agg(F.percentile("recency", F.array(*[F.lit(k / q) for k in steps])).alias("days"))
+    days = days.select(*within, *[F.element_at("days", k).alias(f"r{k}") for k in steps])
+    return ranks.join(days, list(within)) if within else ranks.select("*", *[days.select(f"r{k}").scalar().alias(f"r{k}") for k in steps])
+
+
+def _literal(value, kind: T.DataType) -> Column:
+    """``value`` as a constant column; null when there is no customer to cut at."""
+    if value is not None and isinstance(kind, T.StructType):
+        return F.struct(*[F.lit(value[name]).alias(name) for name in kind.names])
+    return F.lit(value).cast(kind)
+
+
+def _money(column: str) -> Column:
+    return F.col(column).cast("decimal(38,3)")
+
+
+def add_scores(metrics: DataFrame, q: int = 5, within: Sequence[str] = ()) -> DataFrame:
+    """Add r_score, f_score, m_score (1..q) and rfm_score = (r + f + m) / 3.
+
+    Customers are scored among those with equal columns ``within``, of which
+    there are few combinations (such as months). ``metrics`` is read several
+    times, so pass a stored table.
+    """
+    cuts = score_cuts(metrics, q, within)
+    if within:
+        scored = metrics.join(F.broadcast(cuts), list(within))
+        at = F.col
+    else:
+        row = cuts.first()
+        types = {field.name: field.dataType for field in cuts.schema}
+        scored = metrics
+        at = lambda name: _literal(row[name], types[name])
+    steps = range(1, q)
+
+    def above(cut: Column, value: str) -> Column:
+        after = (_money(value) > cut["value"]) | ((_money(value) == cut["value"]) & (F.col("customer_id") > cut["customer_id"]))
+        return after.cast("int")
+
+    scored = scored.withColumns(
+        {"r_score": F.lit(q) - sum((at(f"r{k}") < F.col("recency")).cast("int") for k in steps)}
+        | {f"{m}_score": F.lit(1) + sum(above(at(f"{m}{k}"), column) for k in steps) for m, column in RANKED.items()}
     )
-    return scored.drop("_f_pos", "_m_pos")
+    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
+    names = ["r_score", "f_score", "m_score", "rfm_score"]
+    return scored.withColumn("rfm_score", total.cast("double") / F.lit(3.0)).select(*metrics.columns, *names)
 
 
 def add_segments(df: DataFrame, rules: list[Rule] = DEFAULT_SEGMENT_RULES) -> DataFrame:
@@ -137,15 +197,17 @@ def build_rfm_table(
     rules: list[Rule] = DEFAULT_SEGMENT_RULES,
 ) -> DataFrame:
     """Clean lines to the 13-column customer table."""
-    metrics = rfm_metrics(clean, snapshot)
+    # Written once: the ranks, the recency quantiles and every report on the
+    # table read it, and would otherwise each clean and sum the lines again.
+    metrics = materialize(purchase_metrics(clean).where("customer_id is not null and last_purchase is not null"))
+    if snapshot is None:
+        snapshot = metrics.agg(F.max("last_purchase")).first()[0]
+        snapshot = snapshot and snapshot + dt.timedelta(days=1)
+    recency = elapsed_days(F.col("last_purchase"), wall_clock(snapshot))
     table = (
-        add_scores(metrics, q)
+        add_scores(metrics.withColumn("recency", recency), q)
         .transform(lambda d: add_segments(d, rules))
         .transform(lambda d: add_churn_label(d, churn_threshold))
         .transform(add_log_features)
     )
-    # Checkpointed: reports read the table many times (means, quantiles,
-    # joins), and each read would otherwise replay the rank slices and the
-    # scalar subqueries for n and the recency edges.
-    ensure_checkpoint_dir(clean.sparkSession)
-    return table.select(*RFM_COLUMNS).checkpoint(eager=True)
+    return table.select(*RFM_COLUMNS)

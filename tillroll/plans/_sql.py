@@ -23,6 +23,22 @@ clean_lines AS (
     )
 )"""
 
+# The rule segment of a customer from the three scores.
+SEGMENT_CASE = """CASE
+             WHEN r_score >= 4 AND f_score >= 4 THEN 'Champions'
+             WHEN f_score >= 3 AND r_score + f_score + m_score >= 9 THEN 'Loyal Customers'
+             WHEN r_score >= 3 AND f_score <= 3 AND m_score >= 3 THEN 'Potential Loyalists'
+             WHEN r_score >= 4 AND f_score <= 2 THEN 'Recent Customers'
+             WHEN r_score >= 3 AND f_score <= 2 THEN 'Promising'
+             WHEN r_score <= 3 AND f_score <= 3 AND r_score + f_score + m_score >= 8 THEN 'Need Attention'
+             WHEN r_score <= 3 AND f_score <= 2 AND m_score <= 3 THEN 'About to Sleep'
+             WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+             WHEN r_score <= 2 AND f_score >= 4 THEN 'Can''t Lose Them'
+             WHEN r_score <= 2 AND f_score <= 2 THEN 'Hibernating'
+             WHEN r_score + f_score + m_score <= 4 THEN 'Lost'
+             ELSE 'Others'
+           END"""
+
 # Customer table: recency, frequency, monetary, scores, segment, churn and logs.
 RFM_CTES = (
     CLEAN_LINES_CTE
@@ -62,20 +78,9 @@ scored AS (
 rfm AS (
     SELECT customer_id, frequency, monetary, recency, r_score, f_score, m_score,
            (r_score + f_score + m_score) / 3.0 AS rfm_score,
-           CASE
-             WHEN r_score >= 4 AND f_score >= 4 THEN 'Champions'
-             WHEN f_score >= 3 AND r_score + f_score + m_score >= 9 THEN 'Loyal Customers'
-             WHEN r_score >= 3 AND f_score <= 3 AND m_score >= 3 THEN 'Potential Loyalists'
-             WHEN r_score >= 4 AND f_score <= 2 THEN 'Recent Customers'
-             WHEN r_score >= 3 AND f_score <= 2 THEN 'Promising'
-             WHEN r_score <= 3 AND f_score <= 3 AND r_score + f_score + m_score >= 8 THEN 'Need Attention'
-             WHEN r_score <= 3 AND f_score <= 2 AND m_score <= 3 THEN 'About to Sleep'
-             WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
-             WHEN r_score <= 2 AND f_score >= 4 THEN 'Can''t Lose Them'
-             WHEN r_score <= 2 AND f_score <= 2 THEN 'Hibernating'
-             WHEN r_score + f_score + m_score <= 4 THEN 'Lost'
-             ELSE 'Others'
-           END AS segment,
+           """
+    + SEGMENT_CASE
+    + """ AS segment,
            CAST(recency > 90 AS INTEGER) AS churn,
            CASE WHEN recency > -1 THEN ln(1 + recency) END AS log_recency,
            ln(1 + frequency) AS log_frequency,
