@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["cleaning", "customers", "reports", "cohorts", "scores", "stats", "clusters", "scenarios", "landed", "churn", "history"]
+MODULES = ["cleaning", "customers", "reports", "cohorts", "scores", "stats", "clusters", "scenarios", "landed", "churn", "history", "baskets"]
 
 
 def _pairs():
