@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import elapsed_days, round_half_even
+from tillroll.functions.numeric import elapsed_days, exact_mean_half_even, round_half_even
 from tillroll.functions.risk import churn_prediction, risk_label
 from tillroll.functions.segments import segment_column
 from tillroll.operators import churn, clustering, metrics, neighbours, rfm
@@ -88,6 +88,15 @@ def test_elapsed_days_floors_elapsed_time(spark):
     assert [r[0] for r in df.select(elapsed_days(F.col("a"), F.col("b"))).collect()] == [1, -1, 1]
 
 
+def test_mean_is_rounded_once(spark):
+    cases = [("0.125", 5, "0.02"), ("0.175", 5, "0.04"), ("10.000", 3, "3.33"), ("1.000", 0, None)]
+    # Rounding at seven decimals first would lift 0.3449999999... to 0.345 and on to 0.34 or 0.35.
+    cases.append(("344999.999", 1_000_000, "0.34"))
+    rows = spark.createDataFrame([(Decimal(t).quantize(Decimal("0.001")), n) for t, n, _ in cases], "t decimal(38,3), n long")
+    got = [r[0] for r in rows.select(exact_mean_half_even(F.col("t"), F.col("n"))).collect()]
+    assert got == [e and Decimal(e) for _, _, e in cases]
+
+
 def scores_of(spark, frequencies: list[int]) -> list[tuple[int, int]]:
     """f_score and m_score of customers 0, 1, ... whose monetary value falls as their frequency rises."""
     rows = [(i, 1, f, Decimal(-f)) for i, f in enumerate(frequencies)]

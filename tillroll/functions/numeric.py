@@ -28,6 +28,20 @@ def round_decimal_half_even(col: Column | str, digits: int, precision: int = 38)
     return F.bround(_c(col), digits).cast(f"decimal({precision},{digits})")
 
 
+def exact_mean_half_even(total: Column, count: Column, digits: int = 2) -> Column:
+    """total / count rounded once, half to even at ``digits`` decimals, for a total of three decimals.
+
+    Works on whole thousandths, since a decimal division rounds by itself first.
+    Null when the count is 0.
+    """
+    step = F.nullif(count.cast("decimal(20,0)"), F.lit(0)) * F.lit(10 ** (3 - digits))
+    thousandths = (total * F.lit(1000)).cast("decimal(38,0)")
+    rest = F.pmod(thousandths, step).cast("decimal(38,0)")
+    whole = ((thousandths - rest) / step).cast("decimal(38,0)")
+    up = (rest * 2 > step) | ((rest * 2 == step) & (F.pmod(whole, F.lit(2)) == 1))
+    return ((whole + up.cast("int")).cast("decimal(38,0)") / F.lit(10**digits)).cast(f"decimal(38,{digits})")
+
+
 def floor_div(a: Column, b: Column | int) -> Column:
     """Integer division rounding toward minus infinity, for integral columns."""
     b = F.lit(b) if isinstance(b, int) else b

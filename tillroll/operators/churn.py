@@ -18,9 +18,7 @@ feature list.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -37,6 +35,7 @@ from tillroll.operators.neighbours import k_nearest
 from tillroll.operators.ordering import with_position
 from tillroll.operators.sampling import seeded_key
 from tillroll.session import read_if_present
+from tillroll.sources.versions import add_version, latest_version, new_version_folder
 
 # Model features, in order: raw values, scores, composite score, logs.
 CHURN_FEATURES = [
@@ -299,29 +298,32 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def save_model(model: PipelineModel, store: str) -> str:
+def save_model(model: PipelineModel, store: str, held_out: DataFrame | None = None) -> str:
     """Add the model (scaler, feature order and trees) to the store; return its folder.
 
-    Each model goes to a new folder and a row (time, folder) is appended to the
-    store's version table, so saving never replaces or removes an earlier model.
+    ``held_out``, the rows kept from training, is stored with it.
     """
     spark = SparkSession.getActiveSession()
-    folder = f"{store.rstrip('/')}/{uuid.uuid4().hex}"
+    folder = new_version_folder(store)
     model.write().save(folder)
-    versions = spark.createDataFrame(
-        [(dt.datetime.now(), folder)], "saved_at timestamp_ntz, folder string"
-    )
-    versions.write.mode("append").parquet(f"{store.rstrip('/')}/versions")
+    if held_out is not None:
+        held_out.write.parquet(_held_out_folder(folder))
+    add_version(spark, store, folder)
     return folder
 
 
+def _held_out_folder(model_folder: str) -> str:
+    return f"{model_folder}-held-out"
+
+
+def held_out_rows(spark: SparkSession, model_folder: str) -> DataFrame | None:
+    """The rows stored with a model, or None if it was saved without any."""
+    return read_if_present(spark, _held_out_folder(model_folder))
+
+
 def latest_model_folder(store: str) -> str | None:
     """Folder of the store's latest model, or None if it has none."""
-    versions = read_if_present(SparkSession.getActiveSession(), f"{store.rstrip('/')}/versions")
-    if versions is None:
-        return None
-    latest = versions.orderBy(F.col("saved_at").desc(), F.col("folder").desc()).first()
-    return latest.folder if latest else None
+    return latest_version(SparkSession.getActiveSession(), store)
 
 
 def load_model(store: str) -> PipelineModel:

@@ -24,11 +24,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.sampling import seeded_key
 from tillroll.session import materialize
+from tillroll.sources.versions import add_version, latest_version, new_version_folder
 
 Z_FEATURES = ["z_log_recency", "z_log_frequency", "z_log_monetary"]
 LOG_FEATURES = ["log_recency", "log_frequency", "log_monetary"]
@@ -55,6 +56,46 @@ def standardize(df: DataFrame, columns: Sequence[str] = LOG_FEATURES, prefix: st
     return out
 
 
+def fit_scaler(customers: DataFrame, columns: Sequence[str] = LOG_FEATURES) -> DataFrame:
+    """One row with the mean and population deviation of each column."""
+    return customers.agg(
+        *[F.avg(c).alias(f"mean_{c}") for c in columns], *[F.stddev_pop(c).alias(f"std_{c}") for c in columns]
+    )
+
+
+def save_clustering(scaler: DataFrame, centres: DataFrame, store: str) -> str:
+    """Add a fitted clustering to the store; return its folder.
+
+    ``scaler`` is the row of ``fit_scaler``; ``centres`` has cluster, the
+    standardised features and cluster_name, null for clusters without members.
+    """
+    folder = new_version_folder(store)
+    scaler.write.parquet(f"{folder}/scaler")
+    centres.select("cluster", *Z_FEATURES, "cluster_name").write.parquet(f"{folder}/centres")
+    add_version(scaler.sparkSession, store, folder)
+    return folder
+
+
+def load_clustering(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
+    """Scaler and centres of the store's latest clustering; an error if it has none."""
+    folder = latest_version(spark, store)
+    if folder is None:
+        raise FileNotFoundError(f"no clustering is stored at {store}")
+    return spark.read.parquet(f"{folder}/scaler"), spark.read.parquet(f"{folder}/centres")
+
+
+def place_in_clustering(customers: DataFrame, scaler: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add cluster and cluster_name by a fitted clustering, which stays as it is."""
+    moments = scaler.first()
+    scaled = customers
+    for c, z in zip(LOG_FEATURES, Z_FEATURES):
+        mean, std = moments[f"mean_{c}"], moments[f"std_{c}"]
+        scaled = scaled.withColumn(z, (F.col(c) - F.lit(mean)) / F.lit(std) if std else F.lit(0.0))
+    placed = nearest_centre(scaled, centres, "cluster", Z_FEATURES, "cluster").drop(*Z_FEATURES)
+    # One row per cluster.
+    return placed.join(F.broadcast(centres.select("cluster", "cluster_name")), "cluster", "left")
+
+
 def centre_array(centres: DataFrame, id_col: str, features: Sequence[str]) -> Column:
     """The centres as one array of structs (id, features...), as a scalar subquery."""
     return centres.agg(F.array_sort(F.collect_list(F.struct(F.col(id_col).alias("id"), *features)))).scalar()

@@ -50,10 +50,10 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         customers = spark.read.parquet(f"{out}/customers")
         write_csv(customers, f"{out}/customers_csv")
     with _Step("clusters"):
-        clustered = cluster_customers(spark, tables_dir, out_dir=f"{out}/clusters")
+        clustered = cluster_customers(spark, tables_dir, out_dir=f"{out}/clusters", customers=customers)
         n_clusters = clustered.agg(F.count_distinct("cluster")).first()[0]
     with _Step("churn model"):
-        result = churn_jobs.train_and_evaluate(spark, tables_dir)
+        model = churn_jobs.summary_frame(spark, churn_jobs.train_and_evaluate(spark, tables_dir, customers=customers)).first()
     with _Step("summary"):
         lines = clean.agg(F.count(F.lit(1)).alias("clean_rows"), F.sum("total_amount").cast("decimal(38,3)").alias("revenue"))
         people = customers.agg(
@@ -65,8 +65,8 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
             "revenue",
             people.select("churn_pct").scalar().alias("churn_pct"),
             F.lit(int(n_clusters)).cast("int").alias("n_clusters"),
-            F.lit(result["roc_auc"]).cast("double").alias("roc_auc"),
-            F.lit(result["average_precision"]).cast("double").alias("average_precision"),
+            F.lit(model.roc_auc).cast("double").alias("roc_auc"),
+            F.lit(model.average_precision).cast("double").alias("average_precision"),
         )
         summary.write.mode("overwrite").parquet(f"{out}/run_summary")
         return spark.read.parquet(f"{out}/run_summary")

@@ -12,6 +12,7 @@ import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,21 +71,18 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, churn int, rows bigint, share double")
 
 
-def prepared(spark: SparkSession, tables_dir: str, seed: int = 42, features: Sequence[str] = churn.CHURN_FEATURES):
-    """(scaler, scaled train rows, scaled test rows) from the stratified split."""
-    split = churn.stratified_split(churn_feature_table(spark, tables_dir, features), seed)
+def prepared(table: DataFrame, seed: int = 42, features: Sequence[str] = churn.CHURN_FEATURES):
+    """(scaler, scaled train rows, test rows as they are) from the stratified split of a feature table."""
+    split = churn.stratified_split(table, seed)
     train = split.where(F.col("split") == "train")
     scaler = churn.scaler_stage(train, features)
     train_vec = churn.scaled_vectors(train, scaler, features).select("customer_id", "churn", "features")
-    test_vec = churn.scaled_vectors(split.where(F.col("split") == "test"), scaler, features).select(
-        "customer_id", "churn", "features"
-    )
-    return scaler, train_vec, test_vec
+    return scaler, train_vec, split.where(F.col("split") == "test").select(table.columns)
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Scaled training rows plus interpolated minority rows until the classes are equal."""
-    _, train_vec, _ = prepared(spark, tables_dir, seed)
+    _, train_vec, _ = prepared(churn_feature_table(spark, tables_dir), seed)
     return churn.smote(train_vec, seed).select("customer_id", "synthetic", "churn", "features")
 
 
@@ -96,15 +94,18 @@ def train_and_evaluate(
     features: Sequence[str] = churn.CHURN_FEATURES,
     resample_within_folds: bool = False,
     model_dir: str | None = None,
+    customers: DataFrame | None = None,
 ) -> dict:
     """Split, scale, oversample, cross-validate, fit and evaluate; store the model.
 
     By default the folds are cut from the oversampled training set;
     ``resample_within_folds`` oversamples only each fold's training part
     instead, which keeps synthetic rows out of the held-out folds. The model is
-    stored at ``model_dir`` (by default the store for these tables).
+    stored at ``model_dir`` (by default the store for these tables), with the
+    test rows. Pass the customer table as ``customers`` where it is at hand.
     """
-    scaler, train_vec, test_vec = prepared(spark, tables_dir, seed, features)
+    table = churn_feature_table(spark, tables_dir, features) if customers is None else churn.feature_table(customers, features)
+    scaler, train_vec, test = prepared(table, seed, features)
     resampled = churn.smote(train_vec, seed).checkpoint(eager=True)
     # The final fit and the fold fits are independent: run them side by side.
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -115,10 +116,9 @@ def train_and_evaluate(
             cv = churn.fold_aucs(resampled, seed, params=params)
         trees = final.result()
     model = churn.bundle(scaler, trees, features)
-    path = churn.save_model(model, model_dir or model_path(spark, tables_dir))
-    held = churn.tree_probability(trees, test_vec).select(
-        F.col("churn_prob").alias("score"), F.col("churn").alias("label")
-    )
+    path = churn.save_model(model, model_dir or model_path(spark, tables_dir), test)
+    scored = churn.predict(model, test).join(test.select("customer_id", "churn"), "customer_id")
+    held = scored.select(F.col("churn_prob").alias("score"), F.col("churn").alias("label"))
     summary = metrics.auc_and_ap(held).first()
     report = metrics.classification_report(metrics.confusion_counts(held)).collect()
     for row in report:
@@ -129,7 +129,7 @@ def train_and_evaluate(
         "trees": trees,
         "path": path,
         "train_rows": int(sum(counts.values())),
-        "test_rows": int(test_vec.count()),
+        "test_rows": int(test.count()),
         "test_positives": int(summary["positives"] or 0),
         "resampled_rows": int(2 * max(counts.values())),
         "roc_auc": summary["roc_auc"],
@@ -138,7 +138,8 @@ def train_and_evaluate(
     }
 
 
-def _summary_frame(spark: SparkSession, result: dict) -> DataFrame:
+def summary_frame(spark: SparkSession, result: dict) -> DataFrame:
+    """The figures of ``train_and_evaluate`` as one row."""
     cv = [a for a in result["cv"] if a is not None]
     mean = sum(cv) / len(cv) if cv else None
     std = (sum((a - mean) ** 2 for a in cv) / len(cv)) ** 0.5 if cv else None
@@ -164,12 +165,12 @@ def _summary_frame(spark: SparkSession, result: dict) -> DataFrame:
 
 def churn_model_training(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Train, cross-validate, evaluate and store the churn model; one summary row."""
-    return _summary_frame(spark, train_and_evaluate(spark, tables_dir, seed))
+    return summary_frame(spark, train_and_evaluate(spark, tables_dir, seed))
 
 
 def churn_train(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Fit the boosted trees on the oversampled training set; describe the fitted model."""
-    _, train_vec, _ = prepared(spark, tables_dir, seed)
+    _, train_vec, _ = prepared(churn_feature_table(spark, tables_dir), seed)
     resampled = churn.smote(train_vec, seed).checkpoint(eager=True)
     trees = churn.fit_trees(resampled, seed)
     fitted = churn.tree_probability(trees, resampled).select(
@@ -187,7 +188,7 @@ def churn_train(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
 
 def stratified_cv(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """ROC-AUC per fold on 5 stratified folds of the oversampled training set."""
-    _, train_vec, _ = prepared(spark, tables_dir, seed)
+    _, train_vec, _ = prepared(churn_feature_table(spark, tables_dir), seed)
     resampled = churn.smote(train_vec, seed).checkpoint(eager=True)
     aucs = churn.fold_aucs(resampled, seed)
     frame = spark.createDataFrame([(i, a) for i, a in enumerate(aucs)], "fold int, roc_auc double")
@@ -213,9 +214,50 @@ def load_or_train(spark: SparkSession, tables_dir: str, seed: int = 42):
     return train_and_evaluate(spark, tables_dir, seed)["model"]
 
 
+def evaluation_tables(scored: DataFrame, model: PipelineModel) -> dict[str, DataFrame]:
+    """How well ``churn_prob`` predicts ``churn``, as tables by name.
+
+    ``report`` (per class), ``confusion_matrix``, ``roc_curve``, ``ranking``
+    (ROC-AUC and average precision) and ``importances`` of the model's features.
+    """
+    counts = metrics.confusion_counts(scored, "churn_prob", "churn")
+    return {
+        "report": metrics.classification_report(counts),
+        "confusion_matrix": metrics.confusion_matrix(counts),
+        "roc_curve": metrics.roc_curve(scored, "churn_prob", "churn"),
+        "ranking": metrics.auc_and_ap(scored, "churn_prob", "churn"),
+        "importances": importances(scored.sparkSession, model),
+    }
+
+
+def holdout_evaluation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the customers held out from the stored model's training, and write its evaluation.
+
+    Trains a model first if none is stored with its held-out rows. The tables of
+    ``evaluation_tables`` are written under their names beside the scores.
+    """
+    folder = churn.latest_model_folder(model_path(spark, tables_dir))
+    test = churn.held_out_rows(spark, folder) if folder else None
+    if test is None:
+        folder = train_and_evaluate(spark, tables_dir)["path"]
+        test = churn.held_out_rows(spark, folder)
+    model = churn.load_model(folder)
+    out = new_output_dir(spark, "holdout_evaluation", out_dir)
+    scored = churn.predict(model, test).join(test.select("customer_id", "churn"), "customer_id")
+    scored.select("customer_id", "churn", "churn_prob", "churn_prediction").write.parquet(f"{out}/scores")
+    written = spark.read.parquet(f"{out}/scores")
+    for name, table in evaluation_tables(written, model).items():
+        table.write.parquet(f"{out}/{name}")
+    return written
+
+
 def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
+    """The stored churn model's most important features with their importance."""
+    return importances(spark, load_or_train(spark, tables_dir), top_n)
+
+
+def importances(spark: SparkSession, model: PipelineModel, top_n: int = 10) -> DataFrame:
     """The model's most important features with their importance (summing to 1 over all)."""
-    model = load_or_train(spark, tables_dir)
     weights = model.stages[-1].featureImportances.toArray()
     names = churn.model_features(model)
     ranked = sorted(zip(names, weights), key=lambda p: (-p[1], p[0]))[:top_n]

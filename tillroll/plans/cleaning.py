@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import round_decimal_half_even, round_half_even
+from tillroll.functions.numeric import exact_mean_half_even, round_decimal_half_even, round_half_even
 from tillroll.operators import cleaning
 from tillroll.plans._sql import CLEAN_LINES_CTE, with_ctes
 from tillroll.session import materialize, new_output_dir
@@ -142,7 +142,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("invoice_no")
         .agg(F.sum("total_amount").alias("invoice_total"))
     )
-    avg_order = invoice_totals.agg(F.avg("invoice_total")).scalar()
+    avg_order = invoice_totals.agg(exact_mean_half_even(F.sum("invoice_total"), F.count("invoice_total"))).scalar()
     return clean.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("customer_id").alias("unique_customers"),
@@ -152,7 +152,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.to_date(F.min("invoice_date")).alias("date_start"),
         F.to_date(F.max("invoice_date")).alias("date_end"),
         round_decimal_half_even(F.sum("total_amount"), 2).alias("total_revenue"),
-    ).withColumn("avg_order_value", round_decimal_half_even(avg_order, 2))
+    ).withColumn("avg_order_value", avg_order)
 
 
 CLEANING_FUNNEL_SQL = (
