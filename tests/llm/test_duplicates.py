@@ -62,21 +62,34 @@ def test_groups_match_brute_force(spark, most):
     assert {r.doc_id: r.component_id for r in found} == expected
 
 
-def test_a_family_too_large_for_one_task_is_linked_alike(spark, monkeypatch):
+def fingerprint_table(spark, values: list[int]):
+    return spark.createDataFrame([(v - (v >> 63 << 64), i) for i, v in enumerate(values)], "bits long, node long")
+
+
+@pytest.mark.parametrize("limit", [3000, 30000])
+def test_a_family_too_large_for_one_task_is_linked_alike(spark, monkeypatch, limit):
     rng = random.Random(9)
     base = rng.getrandbits(64)
     values = sorted({base ^ sum(1 << k for k in rng.sample(range(60), rng.randint(0, 9))) for _ in range(150)})
-    prints = spark.createDataFrame([(v - (v >> 63 << 64), i) for i, v in enumerate(values)], "bits long, node long")
-    monkeypatch.setattr(simhash_dedup, "CROWDED", 100)
-    met = []
-    monkeypatch.setattr(simhash_dedup, "meet_in_rows", lambda *a, rows=simhash_dedup.meet_in_rows: met.append(1) or rows(*a))
-    links = {(r.a, r.b) for r in simhash_dedup.link_fingerprints(prints, len(values), 4).collect()}
+    monkeypatch.setattr(simhash_dedup, "CELL_VARIANTS", limit)
+    split = []
+    monkeypatch.setattr(simhash_dedup, "split_cells", lambda *a, cells=simhash_dedup.split_cells: split.append(1) or cells(*a))
+    links = {(r.a, r.b) for r in simhash_dedup.link_fingerprints(fingerprint_table(spark, values), len(values), 4).collect()}
     near = lambda i, j: (values[i] ^ values[j]).bit_count() <= 4
     ids = list(range(len(values)))
-    assert met and all(near(*link) for link in links)
+    assert split
     assert reached(ids, lambda i, j: (j, i) in links or (i, j) in links) == reached(ids, near)
 
 
+def test_unrelated_fingerprints_need_no_split(spark, monkeypatch):
+    rng = random.Random(2)
+    values = [rng.getrandbits(64) for _ in range(20_000)]
+    values += [v ^ 1 << 5 ^ 1 << 63 ^ 1 << 40 for v in values[:50]]
+    monkeypatch.setattr(simhash_dedup, "split_cells", lambda *_: pytest.fail("cells were split"))
+    links = simhash_dedup.link_fingerprints(fingerprint_table(spark, values), len(values), 4).collect()
+    assert {tuple(sorted(link)) for link in links} == {(i, 20_000 + i) for i in range(50)}
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(texts(), SCHEMA)
     kept = simhash_dedup.keep_one_of_each_group(spark, docs, "")

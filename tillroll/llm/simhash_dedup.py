@@ -2,24 +2,27 @@
 
 Two fingerprints that differ in at most ``2 * h`` bits share a third one within
 ``h`` bits of both. So every fingerprint stands for all variants within ``h``
-bits, rows meet on variants, and fingerprints that meet are linked. A variant's
-leading bits are the shuffle key, and the task that holds a key spells out the
-variants of its rest: a fingerprint of 64 bits has 2,081 variants within two
-bits, but only some tens of leading parts to shuffle. Edited copies of one
-document share most bits, so where too many fingerprints have the same leading
-part, their whole variants are shuffled instead.
+bits, rows meet on variants, and fingerprints that meet are linked. Some bits of
+a variant are the shuffle key, its cell, and the task that holds a cell spells
+out the variants of the other bits: a fingerprint of 64 bits has 2,081 variants
+within two bits, but only some tens of cells. Cells start from the leading bits.
+Edited copies of one document share most of those, so a cell with too many
+variants is split by the bits on which its fingerprints differ most evenly,
+until all variants of each cell fit one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -27,12 +30,16 @@ from tillroll.llm.tables import read_table, small_side
 from tillroll.session import ensure_checkpoint_dir
 
 BITS = 64
+# A cell: the mask of its own bits, and their values.
+CELL = ["fixed", "value"]
 # Shingles counted at once; their unpacked bits take 4 MB.
 BLOCK = 1 << 16
 # Fingerprints that share all leading bits, on average: their variants take a few megabytes.
 PER_CELL = 256
-# More fingerprints than this do not meet within one task: at some 30 KB each, they take up to 120 MB.
-CROWDED = 4096
+# Variants of one cell: spelled out and sorted, they take some hundred megabytes.
+CELL_VARIANTS = 2_000_000
+# Further bits by which a larger cell is split.
+SPLIT_BITS = 8
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -69,23 +76,26 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, bits long")
 
 
-def flips(width: int, most: int) -> np.ndarray:
-    """All masks over ``width`` low bits with at most ``most`` bits set, fewest first."""
-    return np.array([sum(1 << b for b in c) for n in range(most + 1) for c in combinations(range(width), n)], np.uint64)
+@lru_cache(64)
+def flips(positions: tuple[int, ...], most: int) -> np.ndarray:
+    """All masks with at most ``most`` bits set, at ``positions``, fewest first."""
+    return np.array([sum(1 << b for b in c) for n in range(most + 1) for c in combinations(positions, n)], np.uint64)
 
 
-def meet(cell: pd.DataFrame, free_bits: int) -> pd.DataFrame:
+def meet(cell: pd.DataFrame) -> pd.DataFrame:
     """Link the fingerprints of one cell that share a variant; one row per linked node and cell.
 
     ``cell`` has fingerprints ``bits``, their ``node`` and the flips ``left`` to
-    spend on the ``free_bits`` low bits; the high bits are the cell's own.
+    spend on the bits outside the mask ``fixed``, which are the cell's own.
     """
-    low = cell["bits"].to_numpy().view(np.uint64) & np.uint64((1 << free_bits) - 1)
+    fixed = int(cell["fixed"].iloc[0]) % 2**BITS
+    free = tuple(b for b in range(BITS) if not fixed >> b & 1)
+    low = cell["bits"].to_numpy().view(np.uint64) & np.uint64(2**BITS - 1 - fixed)
     left = cell["left"].to_numpy()
     variants, owners = [], []
     for n in np.unique(left):
         own = np.flatnonzero(left == n)
-        masks = flips(free_bits, int(n))
+        masks = flips(free, int(n))
         variants.append((low[own, None] ^ masks).ravel())
         owners.append(np.repeat(own.astype(np.int32), len(masks)))
     variants, owners = np.concatenate(variants), np.concatenate(owners)
@@ -120,41 +130,71 @@ def link_fingerprints(prints: DataFrame, distinct: int, max_bits: int) -> DataFr
     """Links ``a``-``b`` between nodes, enough to connect all whose fingerprints differ in ``max_bits`` or fewer.
 
     ``prints`` has one row per fingerprint: ``bits`` and a ``node`` number.
-    ``distinct``, their count, sets how many leading bits the shuffle uses.
+    ``distinct``, their count, sets how many leading bits the cells start from.
     ``max_bits`` must be even: each side then spends half of it, and sharing a
     variant proves the distance.
     """
     if max_bits % 2 or max_bits < 0:
         raise ValueError(f"max_bits must be even, not {max_bits}")
     half = max_bits // 2
-    lead = min(24, max(4, (distinct // PER_CELL).bit_length()))
-    free = BITS - lead
-    spent = F.array(*[
-        F.struct(F.lit(int(m)).alias("mask"), F.lit(half - int(m).bit_count()).alias("left")) for m in flips(lead, half)
-    ])
-    dealt = prints.select("bits", "node", F.explode(spent).alias("flip")).select(
-        F.shiftrightunsigned("bits", free).bitwiseXOR(F.col("flip.mask")).alias("cell"), "bits", "node", "flip.left"
+    n_fixed = min(24, max(4, (distinct // PER_CELL).bit_length()))
+    lead = tuple(range(BITS - n_fixed, BITS))
+    spent = [F.struct(_long(int(m)).alias("mask"), F.lit(int(m).bit_count()).alias("spent")) for m in flips(lead, half)]
+    fixed = _long(sum(1 << b for b in lead))
+    dealt = prints.select("bits", "node", F.explode(F.array(*spent)).alias("flip")).select(
+        fixed.alias("fixed"), F.col("bits").bitwiseXOR(F.col("flip.mask")).bitwiseAND(fixed).alias("value"),
+        "bits", "node", (F.lit(half) - F.col("flip.spent")).alias("left"),
     )
-    crowded = dealt.groupBy("cell").count().where(F.col("count") > CROWDED).select("cell").checkpoint()
-    n_crowded = crowded.count()
-    few = dealt.join(small_side(crowded, n_crowded), "cell", "left_anti") if n_crowded else dealt
-    links = few.groupBy("cell").applyInPandas(lambda cell: meet(cell, free), "a long, b long")
-    if n_crowded:
-        links = links.union(meet_in_rows(dealt.join(small_side(crowded, n_crowded), "cell", "left_semi"), free, half))
-    return links.distinct()
+    cells = None
+    while True:
+        crowded = crowded_cells(dealt, BITS - n_fixed, half).checkpoint()
+        n_crowded = crowded.count()
+        fitting = dealt.join(small_side(crowded, n_crowded), CELL, "left_anti") if n_crowded else dealt
+        cells = cells.union(fitting) if cells else fitting
+        if not n_crowded:
+            return cells.groupBy(CELL).applyInPandas(meet, "a long, b long").distinct()
+        dealt = split_cells(dealt.join(small_side(crowded, n_crowded), CELL, "left_semi"), half).checkpoint()
+        n_fixed += SPLIT_BITS
+
+
+def _long(bits: int) -> Column:
+    """64 bits as a constant long."""
+    return F.lit(bits - (bits >> 63 << 64)).cast("long")
 
 
-def meet_in_rows(dealt: DataFrame, free_bits: int, most: int) -> DataFrame:
-    """Link fingerprints as ``meet`` does, with one row per variant.
+def crowded_cells(dealt: DataFrame, free_bits: int, most: int) -> DataFrame:
+    """Cells whose fingerprints have more than ``CELL_VARIANTS`` variants within the flips left to them."""
+    sizes = F.array(*[F.lit(sum(comb(free_bits, n) for n in range(left + 1))).cast("long") for left in range(most + 1)])
+    return dealt.groupBy(CELL).agg(F.sum(F.get(sizes, "left")).alias("variants")).where(F.col("variants") > CELL_VARIANTS).select(CELL)
 
-    However many fingerprints there are, those that share a variant are few, as
-    they are distinct and at most ``most`` bits away from it.
+
+def split_cells(dealt: DataFrame, most: int) -> DataFrame:
+    """Deal the fingerprints of each cell to smaller ones, by the free bits that divide them most evenly.
+
+    Distinct fingerprints differ somewhere, so repeated splits part any family.
     """
-    masks = [(left, int(m)) for left in range(most + 1) for m in flips(free_bits, left)]
-    spelled = dealt.join(F.broadcast(dealt.sparkSession.createDataFrame(masks, "left int, mask long")), "left")
-    low = F.col("bits").bitwiseAND(F.lit((1 << free_bits) - 1)).bitwiseXOR(F.col("mask"))
-    variants = spelled.select(F.shiftleft("cell", free_bits).bitwiseOR(low).alias("variant"), F.col("node").alias("a"))
-    return variants.select("a", F.min("a").over(Window.partitionBy("variant")).alias("b")).where("a != b")
+    one = lambda k: F.shiftrightunsigned("bits", k).bitwiseAND(F.lit(1))
+    taken = lambda k: F.shiftrightunsigned("fixed", k).bitwiseAND(F.lit(1)) == 1
+    lean = [
+        F.struct(
+            F.when(taken(k), None).otherwise(-F.abs(F.sum(one(k) * 2 - 1))).alias("even"),
+            F.when(taken(k), 0).otherwise(_long(1 << k)).alias("mask"),
+        )
+        for k in range(BITS)
+    ]
+    by = dealt.groupBy(CELL).agg(F.slice(F.sort_array(F.array(*lean), asc=False), 1, SPLIT_BITS)["mask"].alias("by"))
+    either = lambda picked: reduce(lambda a, b: a.bitwiseOR(b), picked, F.lit(0).cast("long"))
+    flipped = [
+        F.struct(either([F.get("by", i) for i in c]).alias("mask"), F.lit(n).alias("spent"))
+        for n in range(most + 1) for c in combinations(range(SPLIT_BITS), n)
+    ]
+    added = either([F.get("by", i) for i in range(SPLIT_BITS)])
+    return (
+        dealt.join(small_side(by, by.count()), CELL)
+        .select("*", added.alias("added"), F.explode(F.array(*flipped)).alias("flip"))
+        .where("flip.spent <= left")
+        .selectExpr("fixed | added as fixed", "value | ((bits ^ flip.mask) & added) as value", "bits", "node", "left - flip.spent as left")
+    )
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
