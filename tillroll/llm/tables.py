@@ -26,3 +26,19 @@ def utf8_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8) if len(column) else np.zeros(1, np.int64)
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, hot: int = 10_000) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per ``key`` and counts its ``rows`` in ``n``.
+
+    Keys with more than ``hot`` rows are few, at most one in ``hot`` of all rows.
+    They are broadcast, so that none of them fills one task. ``table`` is read
+    several times: pass a stored one.
+    """
+    frequent = table.where(F.col("n") > hot)
+    found = frequent.count()
+    if not found or found > BROADCAST_ROWS:
+        return rows.join(table.drop("n"), key)
+    frequent = F.broadcast(frequent.drop("n"))
+    others = rows.join(frequent.select(key), key, "left_anti").join(table.where(F.col("n") <= hot).drop("n"), key)
+    return rows.join(frequent, key).unionByName(others)
