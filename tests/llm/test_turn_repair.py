@@ -50,7 +50,7 @@ def test_edits_are_the_cheapest(turns):
 TURNS = [
     (1, 0, "system", "Be kind."), (1, 1, "user", "Hi."), (1, 1, "user", "Hi."), (1, 2, "assistant", "Hello!  "), (1, 5, "user", "Bye"),
     (2, None, None, None), (2, None, "assistant", "Why?"), (2, 3, "user", "So."), (3, 0, "user", " \x0b "),
-    (4, 7, "user", "One."), (4, 8, "assistant", "Two."), (4, 9, "tool", "Three."), (4, 10, "assistant", "Four "),
+    (4, 7, "user", "One."), (4, 8, "assistant", "Two."), (4, 9, "tool", "Three."), (4, 10, "assistant", "Four\u2028"),
 ]
 
 
@@ -59,7 +59,7 @@ PLANS = {
 }
 REPAIRED = {
     1: "system:Be kind.|user:Hi.|assistant:Hello!  ", 2: "user:|assistant:Why?|user:So.|assistant:",
-    4: "user:One.|assistant:Two.|user:Three.|assistant:Four ",
+    4: "user:One.|assistant:Two.|user:Three.|assistant:Four\u2028",
 }
 
 
