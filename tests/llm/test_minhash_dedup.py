@@ -35,7 +35,8 @@ def chains() -> list[tuple]:
 
 @pytest.mark.parametrize("rows,width", [(texts(), 2), (texts(), 5), (chains(), 2)], ids=["copies", "five words", "chains"])
 def test_groups_match_brute_force(spark, monkeypatch, rows, width):
-    monkeypatch.setattr(minhash_dedup, "STAR", 3)
+    monkeypatch.setattr(minhash_dedup, "PASSING", 3)
+    monkeypatch.setattr(minhash_dedup, "HELD", 2)
     sets = shingle_sets(rows, width)
     expected = reached(sorted(sets), similar(sets))
     found = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, size string"), width).collect()

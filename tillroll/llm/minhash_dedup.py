@@ -4,12 +4,12 @@ One-permutation hashing: a text's shingle hashes fall into equal ranges, and the
 smallest of each range is one value of its signature. An empty range takes the
 value of the first filled one in an order of its own, the same for all texts, so
 that every value agrees between two texts as often as they share shingles.
-Texts with the same values throughout a band share a bucket. Each is compared
-with one text of the bucket, its centre: a star has as many edges as texts.
+Texts with the same values throughout a band share a bucket, and each is compared
+with the centre that it meets most often: stars have no more edges than texts.
 
-Where a text belongs to another group than most of its bucket after that, it is
-compared with all others there, so no link hides behind a centre. Every link is
-confirmed on the full shingle sets.
+A text that then belongs to another group than most of a bucket is compared with
+all others there, many such texts at a time, so no link hides behind a centre.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from tillroll.session import ensure_checkpoint_dir
 # At a similarity of 0.8, two texts miss each other in all bands once in 200,000 times.
 BANDS, BAND_VALUES = 40, 6
 RANGES = BANDS * BAND_VALUES
-# Texts compared with one centre in one task.
-STAR = 2_000
+# Texts that pass one block in one task, and texts that a block holds in memory, some hundred kilobytes.
+PASSING, HELD = 2_000, 256
 # Odd multipliers that mix 64-bit numbers.
 MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)]
 
@@ -100,43 +100,53 @@ def set_number(found: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _alike(a: str, b: str, percent: int) -> str:
-    """Whether sets of these sizes can share ``percent`` of their union."""
-    return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
+def centres(met: DataFrame) -> DataFrame:
+    """``node`` and its ``centre``: of all buckets' centres, the one that it meets most often.
 
+    ``met`` has ``key``, ``node`` and the bucket's number of nodes, ``n``. The
+    centre of a bucket is the node that meets most others over all its buckets:
+    among edited copies of one text, a copy close to all of them.
+    """
+    known = met.groupBy("node").agg(F.sum("n").alias("known"))
+    best = F.max_by("node", F.struct("known", "node")).alias("centre")
+    chosen = met.join(known, "node").groupBy("key").agg(F.count("*").alias("n"), best).checkpoint()
+    shared = join_counted(met.select("key", "node"), chosen, "key").where("centre <> node").groupBy("node", "centre").agg(F.count("*").alias("share"))
+    return shared.groupBy("node").agg(F.max_by("centre", F.struct("share", "centre")).alias("centre"))
 
-def star_edges(keyed: DataFrame, percent: int) -> DataFrame:
-    """``a``-``b`` between the smallest node ``a`` of each bucket and every other node of it."""
-    centres = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.min_by("size", "node").alias("a_size"))
-    centres = centres.where("n > 1").checkpoint()
-    met = join_counted(keyed.withColumnRenamed("node", "b"), centres, "key")
-    return met.where("a <> b").where(_alike("a_size", "size", percent)).select("a", "b").distinct()
 
+def strays(met: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes outside the largest group of a bucket, and all nodes of such buckets, as (block, node).
 
-def cross_edges(keyed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``a``-``b`` between nodes of a bucket in different groups, ``a`` outside the bucket's largest group."""
-    grouped = keyed.join(groups, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("group"))
+    A block gathers up to some ``HELD`` strays of one largest group, and every
+    node that shares a bucket with a stray of that group goes to all its blocks.
+    """
+    grouped = met.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
     parts = grouped.groupBy("key", "group").agg(F.count("*").alias("members"))
-    mixed = parts.groupBy("key").agg(F.sum("members").alias("n"), F.max_by("group", F.struct("members", "group")).alias("main"), F.count("*").alias("groups"))
-    mixed = mixed.where("groups > 1").drop("groups").checkpoint()
-    members = join_counted(grouped, mixed, "key").checkpoint()
-    strays = members.where("group <> main").select("key", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
-    met = strays.join(members.withColumnRenamed("node", "b"), "key").where("a_group <> group and (group = main or a < b)")
-    return met.where(_alike("a_size", "size", percent)).select("a", "b").distinct()
-
-
-def confirmed(docs: DataFrame, nodes: DataFrame, edges: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``edges`` whose ends share at least ``percent`` of all their shingles.
-
-    ``nodes`` names a ``doc_id`` for each ``node``. A node's shingles are sent
-    once to each of its centres ``a``; a centre with many edges is sent to
-    several tasks. In a task the centre's set comes first, and the others pass
-    one at a time.
+    mixed = parts.groupBy("key").agg(
+        F.sum("members").alias("n"), F.max_by("group", F.struct("members", "group")).alias("main"), F.count("*").alias("groups")
+    )
+    members = join_counted(grouped, mixed.where("groups > 1").drop("groups").checkpoint(), "key")
+    members = members.groupBy("main", "node").agg(F.first("group").alias("group")).checkpoint()
+    outside = members.where("group <> main").select("main", "node")
+    slices = members.groupBy("main").agg(F.count("*").alias("n"), F.ceil(F.count_if(F.col("group") != F.col("main")) / HELD).cast("int").alias("slices"))
+    slices = slices.checkpoint()
+    block = lambda part: F.xxhash64("main", part).alias("block")
+    held = join_counted(outside, slices, "main").select(block(F.pmod(F.hash("node"), "slices")), "node")
+    every = join_counted(members, slices, "main").select("main", "node", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("part"))
+    return held, every.select(block(F.col("part")), "node")
+
+
+def confirmed(docs: DataFrame, nodes: DataFrame, held: DataFrame, passing: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a``-``b`` between the ``held`` and the ``passing`` nodes of each block that share ``percent`` of their shingles.
+
+    ``nodes`` names a ``doc_id`` for each ``node``. In a task the held sets of a
+    block come first and stay, and the others pass one at a time; a block with
+    many passing nodes is dealt to several tasks.
     """
-    stars = edges.groupBy("a").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
-    centres = stars.select(F.col("a").alias("node"), "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    others = edges.join(stars, "a").select(F.col("b").alias("node"), "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
-    sent = centres.union(others).groupBy("node").agg(F.collect_list(F.struct("a", "part")).alias("to"))
+    parts = passing.groupBy("block").agg(F.count("*").alias("n"), F.ceil(F.count("*") / PASSING).cast("int").alias("parts")).checkpoint()
+    first = held.join(parts, "block").select("node", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("kind"))
+    rest = join_counted(passing, parts, "block").select("node", "block", F.pmod(F.hash("node"), "parts").alias("part"), F.lit(1).alias("kind"))
+    sent = first.union(rest).groupBy("node").agg(F.collect_list(F.struct("block", "part", "kind")).alias("to"))
     mail = docs.select("doc_id", "text").join(sent.join(nodes, "node"), "doc_id").select("node", "to", "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,29 +158,54 @@ def confirmed(docs: DataFrame, nodes: DataFrame, edges: DataFrame, width: int, p
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], names=["node", "to", "found"]).filter(own)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, own = None, None
+        at, block = None, Block()
         for batch in batches:
-            linked = []
-            for a, node, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            a, b = [], []
+            keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            for (*place, kind), node, found in zip(keys, batch.column(3).to_pylist(), batch.column(4)):
+                if place != at:
+                    at, block = place, Block()
                 found = np.frombuffer(found.as_py(), np.uint64)
-                if node == a:
-                    centre, own = a, found
-                    continue
-                assert centre == a, "a centre comes before the texts that it is compared with"
-                shared = int((own[np.minimum(np.searchsorted(own, found), len(own) - 1)] == found).sum())
-                linked.append(100 * shared >= percent * (len(own) + len(found) - shared))
-            yield batch.filter(_at_edges(batch, linked)).select(["a", "node"])
-
-    sets = mail.mapInArrow(hashed, "node long, to array<struct<a:long,part:int>>, found binary").select("node", "found", F.inline("to"))
-    dealt = sets.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a"), "node")
-    return dealt.select("a", "node", "found").mapInArrow(compared, "a long, node long").withColumnRenamed("node", "b")
-
-
-def _at_edges(batch: pa.RecordBatch, linked: list[bool]) -> pa.Array:
-    """``linked`` at the rows that are no centre, false at the others."""
-    mask = np.array(batch.column(0)) != np.array(batch.column(1))
-    mask[mask] = linked
-    return pa.array(mask)
+                if kind:
+                    linked = [n for n in block.alike(found, percent) if n != node]
+                    a += linked
+                    b += [node] * len(linked)
+                else:
+                    block.hold(node, found)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    sets = mail.mapInArrow(hashed, "node long, to array<struct<block:long,part:int,kind:int>>, found binary").select("node", "found", F.inline("to"))
+    dealt = sets.repartition("block", "part").sortWithinPartitions("block", "part", "kind", "node")
+    return dealt.select("block", "part", "kind", "node", "found").mapInArrow(compared, "a long, b long")
+
+
+class Block:
+    """Shingle sets held in memory, to be compared with one set after another."""
+
+    def __init__(self) -> None:
+        self.nodes: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self.index = None
+
+    def hold(self, node: int, found: np.ndarray) -> None:
+        self.nodes.append(node)
+        self.sets.append(found)
+
+    def alike(self, found: np.ndarray, percent: int) -> list[int]:
+        """Held nodes that share ``percent`` of all their shingles with ``found``."""
+        if not self.sets:
+            return []
+        if self.index is None:
+            sizes = np.array([len(s) for s in self.sets])
+            every, owner = np.concatenate(self.sets), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.argsort(every, kind="stable")
+            self.index = every[order], owner[order], sizes
+        every, owner, sizes = self.index
+        start, end = np.searchsorted(every, found), np.searchsorted(every, found, "right")
+        hits = end - start
+        places = np.arange(hits.sum()) + np.repeat(start - (np.cumsum(hits) - hits), hits)
+        shared = np.bincount(owner[places], minlength=len(sizes))
+        return [self.nodes[i] for i in np.flatnonzero(100 * shared >= percent * (sizes + len(found) - shared))]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -186,13 +221,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = rows.where("size > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("keys").alias("keys")
     ).checkpoint()
-    keyed = texts.select("node", "size", F.explode("keys").alias("key"))
+    keyed = texts.select("node", F.explode("keys").alias("key"))
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").withColumn("size", F.col("n")).checkpoint()
+    met = join_counted(keyed, buckets, "key").withColumnRenamed("size", "n").checkpoint()
     nodes = texts.select("node", "doc_id")
-    links = confirmed(docs, nodes, star_edges(keyed, percent), shingle_words, percent).checkpoint()
-    rest = cross_edges(keyed, connected_components(links), percent).checkpoint()
-    if not rest.isEmpty():
-        links = links.union(confirmed(docs, nodes, rest, shingle_words, percent)).checkpoint()
-    groups = texts.select("node", "doc_id", "n").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    stars = centres(met).checkpoint()
+    held, passing = stars.select(F.col("centre").alias("block"), F.col("centre").alias("node")).distinct(), stars.select(F.col("centre").alias("block"), "node")
+    links = confirmed(docs, nodes, held, passing, shingle_words, percent).checkpoint()
+    held, passing = strays(met, connected_components(links))
+    links = links.union(confirmed(docs, nodes, held, passing, shingle_words, percent)).checkpoint()
+    found = connected_components(links)
+    groups = texts.select("node", "doc_id", "n").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).checkpoint()
     labelled = join_counted(groups, least, "component").select("node", "n", "component_id").checkpoint()
     alone = rows.where("size = 0 or doc_id is null").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
