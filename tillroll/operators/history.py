@@ -132,3 +132,30 @@ def segment_moves(history: DataFrame) -> DataFrame:
     )
     whole = F.sum("customers").over(Window.partitionBy("snapshot", "from_segment"))
     return moves.withColumn("share", F.col("customers") / whole)
+
+
+def purchase_rhythm(lines: DataFrame) -> DataFrame:
+    """Customers with two or more purchase days: their usual gap in days, and how long they have been silent.
+
+    ``silent_days`` runs to the latest sale to anyone. ``shorter_share`` is the
+    part of a customer's gaps that were shorter than that; at 1 they have never
+    been away for so long. Repeated lines change nothing, so ``lines`` need not
+    be deduplicated. A customer has at most one row per calendar day.
+    """
+    days = materialize(
+        lines.where("customer_id is not null and invoice_date is not null").select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
+    )
+    latest = days.agg(F.max("day")).scalar()
+    before = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.date_diff("day", before)).withColumn("silent_days", F.date_diff(latest, F.max("day").over(Window.partitionBy("customer_id"))))
+    return (
+        gaps.where("gap is not null")
+        .groupBy("customer_id", "silent_days")
+        .agg(
+            F.max("day").alias("last_purchase"),
+            F.count("gap").alias("gaps"),
+            F.median("gap").alias("median_gap"),
+            F.avg((F.col("gap") < F.col("silent_days")).cast("int")).alias("shorter_share"),
+        )
+        .select("customer_id", "last_purchase", "gaps", "median_gap", "silent_days", "shorter_share")
+    )

@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import forecasts, history
+from tillroll.operators.cleaning import filter_lines
 from tillroll.operators.metrics import auc_and_ap
 from tillroll.plans._sql import CLEAN_LINES_CTE, SEGMENT_CASE, with_ctes
 from tillroll.plans.cleaning import clean_lines
 from tillroll.session import materialize, new_output_dir
+from tillroll.sources.tables import invoice_lines
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,11 @@ def segment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.segment_moves(customer_history(spark, tables_dir))
 
 
+def purchase_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each customer has been silent, beside their own usual gaps between purchases."""
+    return history.purchase_rhythm(filter_lines(invoice_lines(spark, tables_dir)))
+
+
 def churn_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict who buys nothing for 90 days from earlier months only, beside what happened.
 
@@ -116,3 +123,17 @@ FROM (SELECT snapshot, segment AS to_segment,
 GROUP BY snapshot, from_segment, to_segment
 """
 )
+
+PURCHASE_RHYTHM_SQL = (
+    with_ctes(CLEAN_LINES_CTE)
+    + """,
+days AS (SELECT DISTINCT customer_id, CAST(invoice_date AS DATE) AS day FROM clean_lines WHERE invoice_date IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM days),
+latest AS (SELECT customer_id, max(day) AS last_purchase, (SELECT max(day) FROM days) - max(day) AS silent_days FROM days GROUP BY customer_id)
+SELECT customer_id, last_purchase, count(gap) AS gaps, median(gap) AS median_gap, CAST(silent_days AS INTEGER) AS silent_days,
+       avg(CAST(gap < silent_days AS INTEGER)) AS shorter_share
+FROM gaps JOIN latest USING (customer_id)
+GROUP BY customer_id, last_purchase, silent_days
+HAVING count(gap) > 0
+"""
+)

@@ -100,6 +100,11 @@ def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines", INVOICE_LINE_SCHEMA)
 
 
+def line_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines of nightly deliveries, where a line may arrive late or twice."""
+    return read_table(spark, tables_dir, "line_arrivals", INVOICE_LINE_SCHEMA)
+
+
 def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored churn probabilities, one row per customer and scoring run."""
     return read_table(spark, tables_dir, "churn_scores", CHURN_SCORE_SCHEMA)
