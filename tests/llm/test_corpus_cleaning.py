@@ -75,3 +75,16 @@ def test_words_that_give_an_entity_away_are_redacted(spark):
     assert clean[0] == "note 0 from [NAME] [WORD] [EMAIL] about item0 today"
     assert (clean[7], clean[8], clean[100]) == (None, "[NAME] left", rows[6][1])
     assert personal_data.revealing_terms(docs.limit(0)).isEmpty()
+
+
+def test_words_far_from_an_entity_count_and_copies_do_not(spark):
+    # Invented people: the tea taster is named at the start, the address 300 characters on. The copies share a number once.
+    rows = [(i, f"Quibbleton{' tea' * 80}, report {i} sent to q@mail.org") for i in range(4)]
+    rows += [(20 + i, f"Unrelated words stand in copy {i}{' of' * 40} +49 170 5550 123 always the same") for i in range(5)]
+    rows += [(100 + i, f"report {i} of tea sent to nobody") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.term for r in personal_data.revealing_terms(docs).collect()} == {"quibbleton"}
+
+
+def test_very_long_address_parts():
+    assert personal_data.base_spans("0" * 5000 + "1.2.3.4 and " + "1" * 5000 + ".2.3.4") == [("ip", 0, 5007)]

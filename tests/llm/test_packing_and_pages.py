@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -87,3 +88,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["a"].json == '{"arguments":{"x":1},"id":"a","name":"add","result":"3"}' and found["a"].problem is None
     assert [found[k].problem for k in "bcd"] == ["arguments.y is not of type string", "no tool is called sub", "arguments are not JSON"]
     assert tool_calls.link_tool_calls(table.limit(0), {}).isEmpty()
+
+
+def test_odd_arguments_are_kept_as_text():
+    schema = {"properties": {"x": {"type": ["string", "null"]}}}
+    # Invented arguments: half a character pair, numbers that JSON lacks, and endless nesting.
+    for odd in ['{"x": "\\ud800"}', '{"x": NaN}', '{"x": 1e999}', "[" * 100_000, '{"x": ' + "9" * 5000 + "}"]:
+        problem, written = tool_calls._checked({"call_id": "a", "name": "add", "arguments": odd, "result": None}, {"add": schema})
+        assert problem == "arguments are not JSON" and json.loads(written)["arguments"] == odd
+    assert tool_calls.problem_of({"x": None}, schema) is None
+    assert tool_calls.problem_of({"x": True}, schema) == "arguments.x is not of type string or null"
+
+
+def test_time_for_unclosed_tags_grows_with_the_page():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        assert html_text.visible_text("<b>a <ul><li>" * n).count("a") == n
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(16_000) < 24 * max(seconds(2_000), 0.01)

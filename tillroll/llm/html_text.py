@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -28,6 +29,8 @@ ENDS = {
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(["tbody", "thead", "tfoot"], ({"tr", "tbody", "thead", "tfoot"}, {"table"})),
 }
+# Lists nested deeper are indented no further.
+DEEPEST_INDENT = 20
 CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -45,6 +48,8 @@ class PageText(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False)]
+        # Where the elements of each tag stand among the open ones.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         # The page, and within it each open table cell, collects its own text.
         self.sinks: list[list[str]] = [[]]
         # Whether each of them holds block elements.
@@ -62,16 +67,15 @@ class PageText(HTMLParser):
             sink.extend(["\n"] * (lines - have))
 
     def _nearest(self, tags: set[str], stop: set[str] = frozenset()) -> int:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                return at
-            if self.open[at].tag in stop:
-                break
-        return 0
+        """Place of the innermost open element of ``tags``, or 0 if there is none or one of ``stop`` lies within it."""
+        last = lambda names: max((self.places[t][-1] for t in names if self.places[t]), default=0)
+        at = last(tags)
+        return at if at >= last(stop) else 0
 
     def _close_to(self, at: int) -> None:
         while len(self.open) > at:
             element = self.open.pop()
+            self.places[element.tag].pop()
             if element.hidden:
                 continue
             if element.tag in ("td", "th") and len(self.sinks) > 1:
@@ -135,15 +139,17 @@ class PageText(HTMLParser):
                 self.blocks.append(False)
             elif tag in ("td", "th"):
                 tag = "span"
+        self.places[tag].append(len(self.open))
         self.open.append(Element(tag, hidden))
 
     def _bullet(self) -> None:
-        lists = [e for e in self.open if e.tag in ("ul", "ol")]
+        depth = len(self.places["ul"]) + len(self.places["ol"])
         mark = "- "
-        if lists:
-            lists[-1].items += 1
-            mark = f"{lists[-1].items}. " if lists[-1].tag == "ol" else mark
-        self.sinks[-1].append("  " * (len(lists) - 1) + mark)
+        if depth:
+            inner = self.open[self._nearest({"ul", "ol"})]
+            inner.items += 1
+            mark = f"{inner.items}. " if inner.tag == "ol" else mark
+        self.sinks[-1].append("  " * min(depth - 1, DEEPEST_INDENT) + mark)
 
     def handle_endtag(self, tag: str) -> None:
         if at := self._nearest({tag}, {"td", "th"} if tag not in ("td", "th", "tr", "tbody", "thead", "tfoot", "table") else frozenset()):

@@ -61,16 +61,16 @@ def train_language_model(docs: DataFrame, per_language: int = 384, excerpt_chars
     return LanguageModel(languages, byte_rnn.train(windows, real, classes, len(languages)))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row of ``docs``.
+def identify(docs: DataFrame, model: LanguageModel, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its score to every row of ``docs``, in the columns named ``into``.
 
     Every byte of a text is labelled; the document's probabilities are the mean
-    over its bytes, and ``score`` is that of the language named. Null, empty
+    over its bytes, and the score is that of the language named. Null, empty
     and letterless texts get ``und`` with score 0. Columns of ``docs`` that
     bear the new names are replaced.
     """
-    kept = docs.drop("lang_pred", "score")
-    text_at, names = kept.columns.index("text"), [*kept.columns, "lang_pred", "score"]
+    kept = docs.drop(*into)
+    text_at, names = kept.columns.index("text"), [*kept.columns, *into]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +85,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [*batch.columns, pa.array(best, pa.string()), pa.array(score, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    new = F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")
+    new = F.lit("").alias(into[0]), F.lit(0.0).alias(into[1])
     return kept.mapInArrow(label, kept.select("*", *new).schema)
 
 
@@ -111,6 +111,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letter in it."""
-    named = identify(docs, train_language_model(docs))
-    return named.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drop documents whose language cannot be told, and fill in the ``lang`` of those that lack it.
+
+    No language can be told without text or a letter in it, or if no document
+    names its language. Repeated rows are kept as they are.
+    """
+    named = identify(docs, train_language_model(docs), ("_told", "_sure")).where(F.col("_told") != UNDETERMINED)
+    return named.withColumn("lang", F.coalesce("lang", "_told")).select(*docs.columns)

@@ -2,8 +2,7 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Co-occurrence over the whole corpus then tells which words reveal one of these:
-a word discloses an entity if most documents that use it show it beside that
-entity. Entities are replaced by their kind, revealing words by a general term.
+a word discloses an entity if most documents that use it hold that entity, too. Entities are replaced by their kind, revealing words by a general term.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]+")
-# Characters on either side of an entity whose words count as beside it.
+# Characters on either side of an entity that tell one mention from a copy of it.
 NEAR = 60
 
 Span = tuple[str, int, int]
@@ -51,6 +50,10 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _parts(match: re.Match) -> list[str]:
+    return [part.lstrip("0") for part in match.group().split(".")]
+
+
 def _digits(match: re.Match) -> list[int]:
     return [int(c) for c in match.group() if "0" <= c <= "9"]
 
@@ -64,22 +67,23 @@ def _is_card(match: re.Match) -> bool:
 def base_spans(text: str) -> list[Span]:
     """Personal data that its form alone gives away, by kind, then place."""
     spans = [("email", *s) for s in _emails(text)]
-    spans += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
+    spans += [("ip", *m.span()) for m in ADDRESS.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in _parts(m))]
     spans += [("card", *m.span()) for m in CARD.finditer(text) if _is_card(m)]
     return spans + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m)) <= 15]
 
 
-def neighbours(text: str, spans: list[Span]) -> Iterator[tuple[str, int, str]]:
-    """(entity, context, word) for the distinct words beside each entity of a text."""
-    taken = bytearray(len(text)) if spans else b""
-    for _, start, end in spans:
+def mentions(text: str) -> set[tuple[str, int]]:
+    """(entity, surroundings) for each entity of a text."""
+    beside = lambda start, end: text[max(0, start - NEAR) : start] + text[end : end + NEAR]
+    return {(f"{kind}:{text[start:end]}", zlib.crc32(beside(start, end).encode())) for kind, start, end in base_spans(text)}
+
+
+def plain_words(text: str) -> set[str]:
+    """Distinct words of a text outside its entities, in lower case."""
+    taken = bytearray(len(text))
+    for _, start, end in base_spans(text):
         taken[start:end] = b"\x01" * (end - start)
-    for kind, start, end in spans:
-        low, high = max(0, start - NEAR), min(len(text), end + NEAR)
-        beside = text[low:start] + text[end:high]
-        words = {m.group().lower() for m in WORD.finditer(text, low, high) if not taken[m.start()] and low < m.start() and m.end() < high}
-        for word in words:
-            yield f"{kind}:{text[start:end]}", zlib.crc32(beside.encode()), word
+    return {m.group().lower() for m in WORD.finditer(text) if not taken[m.start()]}
 
 
 def _suspects(texts: pa.Array) -> list[bool]:
@@ -89,34 +93,48 @@ def _suspects(texts: pa.Array) -> list[bool]:
 def revealing_terms(docs: DataFrame, contexts: int = 3, share: float = 0.5, bits: float = 4.0) -> DataFrame:
     """Words whose use gives an entity away: ``term``, with the ``bits`` it discloses.
 
-    A word counts if it stands beside the same entity in at least ``contexts``
-    different surroundings (copies count once), in at least ``share`` of all
-    documents that use the word, and if knowing it makes the entity at least
-    2 ** ``bits`` times as likely.
+    A word counts, wherever it stands, if it shares documents with the entity in
+    at least ``contexts`` different surroundings of the entity (copies count
+    once), if these are at least ``share`` of all documents that use the word,
+    and if knowing it makes the entity at least 2 ** ``bits`` times as likely.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
-    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             suspects = batch.filter(pa.array(_suspects(batch.column(1)), pa.bool_()))
             texts = zip(suspects.column(0).to_pylist(), suspects.column(1).to_pylist())
-            rows = [(doc_id, *row) for doc_id, text in texts for row in neighbours(text, base_spans(text))]
-            columns = zip(*rows) if rows else [[]] * 4
-            types = [pa.int64(), pa.string(), pa.int64(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "entity", "context", "term"])
+            rows = [(doc_id, *mention) for doc_id, text in texts for mention in mentions(text)]
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.string(), pa.int64()])], names=["doc_id", "entity", "context"])
 
-    seen = docs.select("doc_id", "text").mapInArrow(beside, "doc_id long, entity string, context long, term string").checkpoint()
-    entities = seen.groupBy("entity").agg(F.countDistinct("doc_id").alias("entity_docs"))
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [list(plain_words(text.as_py())) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], names=["doc_id", "terms"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    seen = texts.mapInArrow(list_mentions, "doc_id long, entity string, context long").checkpoint()
+    # Others cannot meet the conditions, whatever the word.
+    entities = (
+        seen.groupBy("entity").agg(F.countDistinct("doc_id").alias("entity_docs"), F.countDistinct("context").alias("contexts"))
+        .where((F.col("contexts") >= contexts) & (F.col("entity_docs") <= F.lit(docs.count() / 2**bits)))
+        .drop("contexts").checkpoint()
+    )
+    n_entities = entities.count()
+    if not n_entities:
+        return entities.select(F.col("entity").alias("term"), F.lit(0.0).alias("bits"))
+    shared = seen.join(small_side(entities, n_entities), "entity", "left_semi").checkpoint()
+    holders = shared.select("doc_id").distinct()
+    words = texts.where("text is not null").join(small_side(holders, shared.count()), "doc_id", "left_semi").mapInArrow(list_words, "doc_id long, terms array<string>")
     pairs = (
-        seen.groupBy("entity", "term")
+        words.select("doc_id", F.explode("terms").alias("term")).join(shared, "doc_id")
+        .groupBy("entity", "term")
         .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("together"))
         .where(F.col("contexts") >= contexts)
         .checkpoint()
     )
-    n_pairs = pairs.count()
-    if not n_pairs:
-        return pairs.select("term", F.lit(0.0).alias("bits"))
-    uses = document_terms(docs, pairs.select("term").distinct(), n_pairs).groupBy("term").agg(F.count("*").alias("term_docs"))
+    uses = document_terms(docs, pairs.select("term").distinct(), pairs.count()).groupBy("term").agg(F.count("*").alias("term_docs"))
     odds = F.col("together") / F.col("term_docs")
     gained = F.log2(odds * F.lit(docs.count()) / F.col("entity_docs"))
     return (
@@ -200,6 +218,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data and revealing words in every text; ``n_chars`` follows the new text."""
+    """Replace personal data and revealing words in every text; ``n_chars`` follows the new text.
+
+    Every row is kept, repeated ones too; a null text stays null.
+    """
     clean = find_personal(docs, revealing_terms(docs), redact=True)
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

@@ -24,9 +24,10 @@ TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool,
 
 def problem_of(value: object, schema: dict, at: str = "arguments") -> str | None:
     """First way in which a value breaks a JSON schema of types, enums, required properties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return f"{at} is not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is not an allowed value"
     if isinstance(value, dict):
@@ -97,11 +98,23 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
 
 def _checked(call: dict, schemas: dict[str, dict]) -> tuple[str | None, str]:
-    """What is wrong with a call, and its canonical JSON; unreadable arguments stay a string."""
+    """What is wrong with a call, and its canonical JSON.
+
+    Arguments stay a string if they cannot be read, or not be written again:
+    numbers that JSON does not have, half of a character pair, endless nesting.
+    """
+    record = {"id": call["call_id"], "name": call["name"], "result": call["result"]}
     try:
         arguments = json.loads(call["arguments"] or "{}")
+        written = _canonical(record | {"arguments": arguments})
         problem = problem_of(arguments, schemas[call["name"]]) if call["name"] in schemas else f"no tool is called {call['name']}"
-    except ValueError:
-        arguments, problem = call["arguments"], "arguments are not JSON"
-    record = {"arguments": arguments, "id": call["call_id"], "name": call["name"], "result": call["result"]}
-    return problem, json.dumps(record, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    except (ValueError, RecursionError):
+        return "arguments are not JSON", _canonical(record | {"arguments": call["arguments"]})
+    return problem, written
+
+
+def _canonical(record: dict) -> str:
+    text = json.dumps(record, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    # Half of a character pair is no text.
+    text.encode()
+    return text
