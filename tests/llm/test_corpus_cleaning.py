@@ -78,9 +78,9 @@ def test_words_that_give_an_entity_away_are_redacted(spark):
 
 
 def test_words_far_from_an_entity_count_and_copies_do_not(spark):
-    # Invented people: the tea taster is named at the start, the address 300 characters on. The copies share a number once.
-    rows = [(i, f"Quibbleton{' tea' * 80}, report {i} sent to q@mail.org") for i in range(4)]
-    rows += [(20 + i, f"Unrelated words stand in copy {i}{' of' * 40} +49 170 5550 123 always the same") for i in range(5)]
+    # Invented people: the tea taster is named far from the address. The near copies differ in one word beside their number.
+    rows = [(i, f"Quibbleton {' '.join(f'tea{i}x{k}' for k in range(60))}, report {i} sent to q@mail.org") for i in range(4)]
+    rows += [(20 + i, f"{' '.join(f'common{k}' for k in range(100))} other{i} +49 170 5550 123 always the same") for i in range(8)]
     rows += [(100 + i, f"report {i} of tea sent to nobody") for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.term for r in personal_data.revealing_terms(docs).collect()} == {"quibbleton"}

@@ -30,8 +30,8 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]+")
-# Characters on either side of an entity that tell one mention from a copy of it.
-NEAR = 60
+# Words of a shingle by which near copies are told.
+SHINGLE = 5
 
 Span = tuple[str, int, int]
 
@@ -72,18 +72,17 @@ def base_spans(text: str) -> list[Span]:
     return spans + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m)) <= 15]
 
 
-def mentions(text: str) -> set[tuple[str, int]]:
-    """(entity, surroundings) for each entity of a text."""
-    beside = lambda start, end: text[max(0, start - NEAR) : start] + text[end : end + NEAR]
-    return {(f"{kind}:{text[start:end]}", zlib.crc32(beside(start, end).encode())) for kind, start, end in base_spans(text)}
-
-
-def plain_words(text: str) -> set[str]:
-    """Distinct words of a text outside its entities, in lower case."""
+def plain_words(text: str) -> list[str]:
+    """Words of a text outside its entities, in lower case."""
     taken = bytearray(len(text))
     for _, start, end in base_spans(text):
         taken[start:end] = b"\x01" * (end - start)
-    return {m.group().lower() for m in WORD.finditer(text) if not taken[m.start()]}
+    return [m.group().lower() for m in WORD.finditer(text) if not taken[m.start()]]
+
+
+def least_shingle(words: list[str]) -> int:
+    """Least hash of the text's shingles. Near copies mostly have the same, other texts do not."""
+    return min(zlib.crc32(" ".join(words[at : at + SHINGLE]).encode()) for at in range(max(1, len(words) - SHINGLE + 1)))
 
 
 def _suspects(texts: pa.Array) -> list[bool]:
@@ -93,10 +92,11 @@ def _suspects(texts: pa.Array) -> list[bool]:
 def revealing_terms(docs: DataFrame, contexts: int = 3, share: float = 0.5, bits: float = 4.0) -> DataFrame:
     """Words whose use gives an entity away: ``term``, with the ``bits`` it discloses.
 
-    A word counts, wherever it stands, if it shares documents with the entity in
-    at least ``contexts`` different surroundings of the entity (copies count
-    once), if these are at least ``share`` of all documents that use the word,
-    and if knowing it makes the entity at least 2 ** ``bits`` times as likely.
+    A word counts, wherever it stands, if at least ``contexts`` documents that
+    are no near copies hold both it and the entity, if at least ``share`` of the
+    documents that use the word do, and if knowing it makes the entity at least
+    2 ** ``bits`` times as likely. Where most of the documents that hold both are
+    near copies, their common words say nothing about the entity.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -104,34 +104,35 @@ def revealing_terms(docs: DataFrame, contexts: int = 3, share: float = 0.5, bits
         for batch in batches:
             suspects = batch.filter(pa.array(_suspects(batch.column(1)), pa.bool_()))
             texts = zip(suspects.column(0).to_pylist(), suspects.column(1).to_pylist())
-            rows = [(doc_id, *mention) for doc_id, text in texts for mention in mentions(text)]
-            columns = zip(*rows) if rows else [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.string(), pa.int64()])], names=["doc_id", "entity", "context"])
+            rows = [(doc_id, entity) for doc_id, text in texts for entity in {f"{kind}:{text[start:end]}" for kind, start, end in base_spans(text)}]
+            columns = zip(*rows) if rows else [[]] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.string()])], names=["doc_id", "entity"])
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [list(plain_words(text.as_py())) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], names=["doc_id", "terms"])
+            words = [plain_words(text.as_py()) for text in batch.column(1)]
+            columns = [batch.column(0), pa.array(map(least_shingle, words), pa.int64()), pa.array(map(list, map(set, words)), pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "context", "terms"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seen = texts.mapInArrow(list_mentions, "doc_id long, entity string, context long").checkpoint()
+    seen = texts.mapInArrow(list_mentions, "doc_id long, entity string").checkpoint()
     # Others cannot meet the conditions, whatever the word.
     entities = (
-        seen.groupBy("entity").agg(F.countDistinct("doc_id").alias("entity_docs"), F.countDistinct("context").alias("contexts"))
-        .where((F.col("contexts") >= contexts) & (F.col("entity_docs") <= F.lit(docs.count() / 2**bits)))
-        .drop("contexts").checkpoint()
+        seen.groupBy("entity").agg(F.countDistinct("doc_id").alias("entity_docs"))
+        .where((F.col("entity_docs") >= contexts) & (F.col("entity_docs") <= F.lit(docs.count() / 2**bits)))
+        .checkpoint()
     )
     n_entities = entities.count()
     if not n_entities:
         return entities.select(F.col("entity").alias("term"), F.lit(0.0).alias("bits"))
     shared = seen.join(small_side(entities, n_entities), "entity", "left_semi").checkpoint()
     holders = shared.select("doc_id").distinct()
-    words = texts.where("text is not null").join(small_side(holders, shared.count()), "doc_id", "left_semi").mapInArrow(list_words, "doc_id long, terms array<string>")
+    words = texts.where("text is not null").join(small_side(holders, shared.count()), "doc_id", "left_semi").mapInArrow(list_words, "doc_id long, context long, terms array<string>")
     pairs = (
-        words.select("doc_id", F.explode("terms").alias("term")).join(shared, "doc_id")
+        words.select("doc_id", "context", F.explode("terms").alias("term")).join(shared, "doc_id")
         .groupBy("entity", "term")
         .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("together"))
-        .where(F.col("contexts") >= contexts)
+        .where((F.col("contexts") >= contexts) & (F.col("contexts") * 2 > F.col("together")))
         .checkpoint()
     )
     uses = document_terms(docs, pairs.select("term").distinct(), pairs.count()).groupBy("term").agg(F.count("*").alias("term_docs"))
