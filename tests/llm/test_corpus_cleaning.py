@@ -2,7 +2,7 @@
 
 import re
 
-from tillroll.llm import decontamination, licenses, personal_data
+from tillroll.llm import decontamination, license_texts, licenses, personal_data
 
 QUESTION = "A baker sells bread to Anna for 12 dollars and to Boris for 7 dollars each week, so how much does the baker earn from them"
 
@@ -45,12 +45,34 @@ def test_names_are_found_wherever_they_stand(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 2)]
 
 
-def test_licence_notices(spark):
-    notices = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, text string")
-    docs = [(i, f"Some text.\n{text.upper()}. More text") for i, text in enumerate(licenses.NOTICES.values())]
-    odd = [(90, None), (91, ""), (92, "the license under which we work is not the MIT one"), (0, docs[0][1])]
-    found = licenses.scan_licenses(spark.createDataFrame(docs + odd, "doc_id long, text string"), notices).collect()
-    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(licenses.NOTICES))
+def test_licence_notices_match_brute_force(spark):
+    notices = license_texts.notices(5)
+    docs = [(i, f"Some text.\n{text.upper()}. More text") for i, (_, text) in enumerate(notices)]
+    usual = [
+        ("Licensed under the MIT License", "MIT"), ("It is distributed under the MIT license.", "MIT"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ]
+    docs += [(1000 + i, text) for i, (text, _) in enumerate(usual)]
+    # A grant with one word changed is still found.
+    docs += [(2000, dict(license_texts.TEXTS)["MIT"].replace("merge", "blend")), (2001, None), (2002, ""), (2003, "the license under which we work is not the MIT one"), (0, docs[0][1])]
+    found = {(r.doc_id, r.license): r.found for r in licenses.scan_licenses(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([*notices, ("none", "too short")], "license string, text string")
+    ).collect()}
+
+    def shingles(text: str | None) -> set[tuple[str, ...]]:
+        words = re.findall(r"[a-z0-9-]+", (text or "").lower())
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    expected = {}
+    for doc_id, text in docs:
+        for license, notice in notices:
+            share = len(shingles(text) & shingles(notice)) / len(shingles(notice))
+            if share >= 0.8:
+                expected[doc_id, license] = max(share, expected.get((doc_id, license), 0))
+    assert found == expected
+    assert {(i, license) for i, (license, _) in enumerate(notices)} <= set(found)
+    assert {(1000 + i, license) for i, (_, license) in enumerate(usual)} == {k for k in found if 1000 <= k[0] < 2000}
+    assert {license for doc_id, license in found if doc_id >= 2000} == {"MIT"}
 
 
 def test_patterns_agree_with_plain_regular_expressions():

@@ -12,23 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.license_texts import notices as license_notices
 from tillroll.llm.tables import read_table, small_side
 from tillroll.session import ensure_checkpoint_dir
 
 WINDOW = 5
-# Opening sentences by which the licences identify themselves.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
 
 
 def _codes(text: Column) -> Column:
@@ -51,32 +39,33 @@ def _bands(codes: str) -> Column:
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame, containment: float = 0.8) -> DataFrame:
-    """Return ``doc_id``, ``license`` and the share ``found`` of its notice for every notice a document holds.
+    """Return ``doc_id``, ``license`` and the largest share ``found`` of any of its notices, for every licence that a document holds.
 
-    ``notices`` has ``license`` and ``text``; ones of fewer than five words are
-    never found. Null texts hold nothing, and rows that repeat an id count as
-    one document.
+    ``notices`` has ``license`` and ``text``, and may have several rows for one
+    licence; texts of fewer than five words are never found. Null texts hold
+    nothing, and rows that repeat an id count as one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    coded = notices.select("license", _codes(F.col("text")).alias("codes")).checkpoint()
+    coded = notices.select("license", F.xxhash64("license", "text").alias("notice"), _codes(F.col("text")).alias("codes")).distinct().checkpoint()
     # Outer, as an inner explode would evaluate the windows twice.
     bands = lambda df, key: df.select(key, F.explode_outer(_bands("codes")).alias("band"))
     shingles = lambda df, key: df.select(key, F.explode_outer(F.transform(_windows("codes"), lambda w: F.xxhash64(w))).alias("shingle")).distinct()
-    templates, wanted = bands(coded, "license").distinct().checkpoint(), shingles(coded, "license").checkpoint()
+    templates, wanted = bands(coded, "notice").distinct().checkpoint(), shingles(coded, "notice").checkpoint()
     texts = docs.select("doc_id", _codes(F.col("text")).alias("codes"))
-    candidates = bands(texts, "doc_id").join(small_side(templates, templates.count()), "band").select("doc_id", "license").distinct().checkpoint()
+    candidates = bands(texts, "doc_id").join(small_side(templates, templates.count()), "band").select("doc_id", "notice").distinct().checkpoint()
     suspects = candidates.select("doc_id").distinct()
     read = docs.select("doc_id", "text").join(small_side(suspects, candidates.count()), "doc_id", "left_semi")
     held = shingles(read.select("doc_id", _codes(F.col("text")).alias("codes")), "doc_id")
-    sizes = wanted.groupBy("license").agg(F.count("shingle").alias("size"))
-    matched = held.join(small_side(wanted, wanted.count()), "shingle").join(candidates, ["doc_id", "license"], "left_semi")
+    sizes = wanted.groupBy("notice").agg(F.count("shingle").alias("size")).join(coded.select("notice", "license"), "notice")
+    matched = held.join(small_side(wanted, wanted.count()), "shingle").join(candidates, ["doc_id", "notice"], "left_semi")
     return (
-        matched.groupBy("doc_id", "license").count().join(small_side(sizes, sizes.count()), "license")
-        .select("doc_id", "license", (F.col("count") / F.col("size")).alias("found"))
+        matched.groupBy("doc_id", "notice").count().join(small_side(sizes, coded.count()), "notice")
+        .groupBy("doc_id", "license").agg(F.max(F.col("count") / F.col("size")).alias("found"))
         .where(F.col("found") >= containment)
     )
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every licence notice in every document."""
-    return scan_licenses(read_table(spark, tables_dir, "documents"), spark.createDataFrame(list(NOTICES.items()), "license string, text string"))
+    """Every licence that any document names or grants."""
+    known = spark.createDataFrame(license_notices(WINDOW), "license string, text string")
+    return scan_licenses(read_table(spark, tables_dir, "documents"), known)
