@@ -43,3 +43,13 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_no_labels_no_language(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language_id.identify(docs, language_id.train_language_model(docs)).first().lang_pred == "und"
+
+
+def test_documents_without_a_language_go_and_missing_ones_are_filled_in(spark):
+    rows = [(*r, "mine") for r in documents(120)]
+    new = [(500, rows[0][1], None, "mine"), (501, rows[1][1], None, "mine"), (502, "12 34", "n", "mine"), (503, None, "n", "mine"), (0, *rows[0][1:])]
+    docs = spark.createDataFrame(rows + new, "doc_id long, text string, lang string, score string")
+    kept = language_id.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns
+    filled = [(500, rows[0][1], "n", "mine"), (501, rows[1][1], "s", "mine"), new[-1]]
+    assert sorted(map(tuple, kept.collect())) == sorted(rows + filled)
