@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillroll.operators.cleaning import clean_lines
 from tillroll.sources.tables import INVOICE_LINE_SCHEMA
-from tillroll.streaming.ingest import InvoiceLineSink, clean_lines_table, customer_metrics_table, monthly_revenue_table
+from tillroll.streaming.ingest import (
+    InvoiceLineSink,
+    clean_lines_table,
+    committed_attempts,
+    customer_metrics_table,
+    monthly_revenue_table,
+)
 
 
 def _line(inv, code, qty, when, price, cust, desc="Mug", country="France"):
@@ -56,3 +62,33 @@ def test_sink_matches_batch_cleaning_and_survives_replay(spark, tmp_path):
     assert_same_rows(monthly_revenue_table(spark, out), monthly.collect())
     metrics = {r.customer_id: (r.frequency, r.monetary) for r in customer_metrics_table(spark, out).collect()}
     assert metrics == {7: (1, Decimal("9.000")), 8: (2, Decimal("12.500")), 9: (2, Decimal("12.990"))}
+
+
+def test_summary_tables_hold_current_rows_after_every_batch(spark, tmp_path):
+    out = str(tmp_path / "out")
+    sink = InvoiceLineSink(out, monthly=True, customers=True, buckets=64)
+    seen = []
+    for k, rows in enumerate(BATCHES):
+        sink(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA), k)
+        seen += rows
+        lines = clean_lines(spark.createDataFrame(seen, INVOICE_LINE_SCHEMA))
+        months = lines.where("year_month is not null").groupBy("year_month").agg(F.sum("total_amount").cast("decimal(38,3)"))
+        assert_same_rows(monthly_revenue_table(spark, out), months.collect())
+        customers = lines.groupBy("customer_id").agg(
+            F.count_distinct("invoice_no"), F.sum("total_amount").cast("decimal(38,3)"), F.min("invoice_date"), F.max("invoice_date")
+        )
+        assert_same_rows(customer_metrics_table(spark, out), customers.collect())
+    # The last batch has lines of customer 9 alone, so it publishes one bucket and leaves the others as they are.
+    assert [len(r.buckets) for r in committed_attempts(spark, out).orderBy("batch_id").collect()] == [2, 1, 1]
+
+
+def test_batches_without_new_lines_change_nothing(spark, tmp_path):
+    out = str(tmp_path / "out")
+    sink = InvoiceLineSink(out, monthly=True, customers=True)
+    sink(spark.createDataFrame([], INVOICE_LINE_SCHEMA), 0)
+    assert monthly_revenue_table(spark, out).count() == customer_metrics_table(spark, out).count() == 0
+    sink(spark.createDataFrame(BATCHES[0], INVOICE_LINE_SCHEMA), 1)
+    before = monthly_revenue_table(spark, out).collect(), customer_metrics_table(spark, out).collect()
+    sink(spark.createDataFrame(BATCHES[0], INVOICE_LINE_SCHEMA), 2)
+    assert_same_rows(monthly_revenue_table(spark, out), before[0])
+    assert_same_rows(customer_metrics_table(spark, out), before[1])

@@ -8,8 +8,8 @@ Each micro-batch goes through ``foreachBatch``:
    null-safe anti-join on all eight columns. Equal lines share their invoice
    time, hence their month, so only the stored months that occur in the batch
    are read (partition pruning on ``year_month``).
-3. The new lines, and per-batch summaries derived from them, are appended
-   under a fresh attempt id; once every write has succeeded, one row
+3. The new lines are appended under a fresh attempt id, and the summary tables
+   are brought up to date with them; once every write has succeeded, one row
    (batch_id, attempt) is appended to a commit table.
 
 Readers keep, per batch, only its latest committed attempt. A batch that Spark
@@ -19,13 +19,14 @@ neither lose nor repeat rows, and no row is dropped for arriving late. The
 stored table itself is the deduplication state, so there is no state store
 that grows with every distinct line.
 
-Summaries (merge on read):
+Summary tables hold their current rows, not changes to be added up on reading:
 
-- Monthly revenue: per-batch monthly sums; the monthly table is their sum over
-  committed batches.
-- Customer metrics: per-batch deltas per customer (new distinct invoices,
-  revenue, first and last purchase), partitioned by customer hash bucket; the
-  metrics table is their combination over committed batches, per customer.
+- Monthly revenue: each batch adds its sums to the table that the batch before
+  left and publishes the outcome, one row per month.
+- Customer metrics: customers are dealt to buckets by hash. A batch merges its
+  customers into the buckets they belong to and publishes these anew; the
+  commit names them, so a reader opens just the latest files of each bucket.
+  Which invoices a customer already had is kept per bucket as well.
 """
 
 from __future__ import annotations
@@ -60,24 +61,33 @@ STORED_LINE_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType()),
     ]
 )
-_MONTHLY_SCHEMA = "year_month string, revenue decimal(38,3), batch_id long, attempt string"
-_DELTA_SCHEMA = (
-    "customer_id long, monetary decimal(38,3), first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
-    "new_invoices long, bucket int, batch_id long, attempt string"
+_MONTHLY_SCHEMA = "year_month string, revenue decimal(38,3)"
+_CUSTOMER_SCHEMA = (
+    "customer_id long, frequency long, monetary decimal(38,3), first_purchase timestamp_ntz, last_purchase timestamp_ntz"
 )
-_COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp_ntz"
+_INVOICE_SCHEMA = "customer_id long, invoice_no string, bucket int, batch_id long, attempt string"
+_COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp_ntz, buckets array<int>"
 
 
-def _append(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.write.mode("append").partitionBy(*partitions).parquet(path)
+def _append(df: DataFrame, path: str, partitions: list[str], schema, batch_id: int, attempt: str) -> DataFrame:
+    """Append ``df`` as one attempt at a batch, and return it as stored.
+
+    Readers of a new part of the table use the stored rows: Spark computes a
+    cached DataFrame again once a table that it reads has grown.
+    """
+    part = df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+    part.write.mode("append").partitionBy(*partitions, "batch_id", "attempt").parquet(path)
+    stored = df.sparkSession.read.schema(schema).parquet(path)
+    return stored.where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
 
 
 def committed_attempts(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """(batch_id, attempt): the latest committed attempt of each batch (one row per batch)."""
+    """The latest committed attempt of each batch, with the customer buckets it published (one row per batch)."""
     commits = read_if_present(spark, f"{out_dir.rstrip('/')}/commits", _COMMIT_SCHEMA)
     if commits is None:
         return None
-    return commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+    latest = F.max_by(F.struct("attempt", "buckets"), F.struct("committed_at", "attempt"))
+    return commits.groupBy("batch_id").agg(latest.alias("latest")).select("batch_id", "latest.*")
 
 
 def _committed(spark: SparkSession, out_dir: str, path: str, schema) -> DataFrame | None:
@@ -88,8 +98,41 @@ def _committed(spark: SparkSession, out_dir: str, path: str, schema) -> DataFram
     return stored.join(attempts, ["batch_id", "attempt"], "left_semi")
 
 
+def _published_months(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The monthly table as the last committed batch left it, or the last one ahead of batch ``before``."""
+    attempts = committed_attempts(spark, out_dir)
+    last = None
+    if attempts is not None:
+        if before is not None:
+            attempts = attempts.where(F.col("batch_id") < before)
+        last = attempts.orderBy(F.desc("batch_id")).first()
+    if last is None:
+        return spark.createDataFrame([], _MONTHLY_SCHEMA)
+    return spark.read.schema(_MONTHLY_SCHEMA).parquet(f"{out_dir}/monthly_revenue/{last.attempt}")
+
+
+def _published_customers(
+    spark: SparkSession, out_dir: str, before: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    """The latest published rows of every customer bucket, or of ``buckets``, ahead of batch ``before``."""
+    attempts = committed_attempts(spark, out_dir)
+    paths = []
+    if attempts is not None:
+        if before is not None:
+            attempts = attempts.where(F.col("batch_id") < before)
+        held = attempts.select("batch_id", "attempt", F.explode("buckets").alias("bucket"))
+        if buckets is not None:
+            held = held.where(F.col("bucket").isin(buckets))
+        # One row per bucket.
+        latest = held.groupBy("bucket").agg(F.max_by("attempt", "batch_id").alias("attempt")).collect()
+        paths = [f"{out_dir}/customer_metrics/{r.attempt}/bucket={r.bucket}" for r in latest]
+    if not paths:
+        return spark.createDataFrame([], _CUSTOMER_SCHEMA)
+    return spark.read.schema(_CUSTOMER_SCHEMA).parquet(*paths)
+
+
 class InvoiceLineSink:
-    """A ``foreachBatch`` function that appends new clean lines and per-batch summaries."""
+    """A ``foreachBatch`` function that appends new clean lines and updates the summary tables."""
 
     def __init__(self, out_dir: str, monthly: bool = False, customers: bool = False, buckets: int = CUSTOMER_BUCKETS):
         self.out_dir = out_dir.rstrip("/")
@@ -121,57 +164,60 @@ class InvoiceLineSink:
                 stored = earlier.where(in_months).select(*LINE_COLUMNS)
                 cond = [new[c].eqNullSafe(stored[c]) for c in LINE_COLUMNS]
                 fresh = new.join(stored, cond, "left_anti")
-            fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
-                "attempt", F.lit(attempt)
-            ).persist()
-            try:
-                _append(fresh, self.lines_path, ["year_month", "batch_id", "attempt"])
-                if self.monthly:
-                    self._append_monthly(fresh)
-                if self.customers:
-                    self._append_customers(fresh, earlier)
-                commit = spark.createDataFrame([(batch_id, attempt, dt.datetime.now())], _COMMIT_SCHEMA)
-                commit.write.mode("append").parquet(f"{self.out_dir}/commits")
-            finally:
-                fresh.unpersist()
+            fresh = _append(fresh, self.lines_path, ["year_month"], STORED_LINE_SCHEMA, batch_id, attempt)
+            if self.monthly:
+                self._publish_months(fresh, batch_id, attempt)
+            buckets = self._publish_customers(fresh, batch_id, attempt) if self.customers else []
+            commit = spark.createDataFrame([(batch_id, attempt, dt.datetime.now(), buckets)], _COMMIT_SCHEMA)
+            commit.write.mode("append").parquet(f"{self.out_dir}/commits")
         finally:
             new.unpersist()
 
-    def _append_monthly(self, fresh: DataFrame) -> None:
-        deltas = fresh.where(F.col("year_month").isNotNull()).groupBy("year_month", "batch_id", "attempt").agg(
-            F.sum("total_amount").cast("decimal(38,3)").alias("revenue")
+    def _publish_months(self, fresh: DataFrame, batch_id: int, attempt: str) -> None:
+        sums = fresh.where(F.col("year_month").isNotNull()).groupBy("year_month").agg(F.sum("total_amount").alias("revenue"))
+        months = _published_months(fresh.sparkSession, self.out_dir, before=batch_id).unionByName(sums)
+        months = months.groupBy("year_month").agg(F.sum("revenue").cast("decimal(38,3)").alias("revenue"))
+        months.write.parquet(f"{self.out_dir}/monthly_revenue/{attempt}")
+
+    def _publish_customers(self, fresh: DataFrame, batch_id: int, attempt: str) -> list[int]:
+        """Merge the batch into its customers' buckets and return these buckets."""
+        spark = fresh.sparkSession
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
+        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]
+        invoices = fresh.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").distinct()
+        known = _committed(spark, self.out_dir, f"{self.out_dir}/customer_invoices", _INVOICE_SCHEMA)
+        if known is not None:
+            known = known.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+            invoices = invoices.join(known, ["customer_id", "invoice_no"], "left_anti")
+        invoices = invoices.withColumn("bucket", bucket)
+        invoices = _append(invoices, f"{self.out_dir}/customer_invoices", ["bucket"], _INVOICE_SCHEMA, batch_id, attempt)
+        no_date = F.lit(None).cast("timestamp_ntz")
+        date = F.col("invoice_date")
+        changes = fresh.select(
+            "customer_id", F.lit(0).alias("frequency"), F.col("total_amount").alias("monetary"),
+            date.alias("first_purchase"), date.alias("last_purchase"),
         )
-        _append(deltas, f"{self.out_dir}/monthly_deltas", ["batch_id", "attempt"])
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(self.buckets)).cast("int")
-
-    def _append_customers(self, fresh: DataFrame, earlier: DataFrame | None) -> None:
-        pairs = fresh.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").distinct()
-        if earlier is not None:
-            seen = earlier.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no")
-            pairs = pairs.join(seen, ["customer_id", "invoice_no"], "left_anti")
-        new_invoices = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_invoices"))
-        per_customer = fresh.groupBy("customer_id", "batch_id", "attempt").agg(
-            F.sum("total_amount").cast("decimal(38,3)").alias("monetary"),
-            F.min("invoice_date").alias("first_purchase"),
-            F.max("invoice_date").alias("last_purchase"),
+        added = invoices.select(
+            "customer_id", F.lit(1).alias("frequency"), F.lit(0).alias("monetary"),
+            no_date.alias("first_purchase"), no_date.alias("last_purchase"),
         )
-        deltas = (
-            per_customer.join(new_invoices, "customer_id", "left")
-            .withColumn("new_invoices", F.coalesce(F.col("new_invoices"), F.lit(0)).cast("long"))
-            .withColumn("bucket", self._bucket())
+        current = _published_customers(spark, self.out_dir, before=batch_id, buckets=touched)
+        merged = current.unionByName(changes).unionByName(added).groupBy("customer_id").agg(
+            F.sum("frequency").alias("frequency"),
+            F.sum("monetary").cast("decimal(38,3)").alias("monetary"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
         )
-        _append(deltas, f"{self.out_dir}/customer_deltas", ["bucket", "batch_id", "attempt"])
+        merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{self.out_dir}/customer_metrics/{attempt}")
+        return touched
 
 
-def invoice_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Invoice lines arriving as Parquet files in a folder, oldest first."""
-    return (
-        spark.readStream.schema(INVOICE_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def invoice_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Invoice lines arriving as Parquet files in a folder, oldest first; by default a batch takes all that have arrived."""
+    reader = spark.readStream.schema(INVOICE_LINE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def start_ingest(
@@ -197,19 +243,10 @@ def clean_lines_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def monthly_revenue_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Revenue per month over committed batches (one row per month that has sales)."""
-    out = out_dir.rstrip("/")
-    deltas = _committed(spark, out, f"{out}/monthly_deltas", _MONTHLY_SCHEMA)
-    return deltas.groupBy("year_month").agg(F.sum("revenue").cast("decimal(38,3)").alias("revenue"))
+    """Revenue per month, one row per month that has sales, as of the last committed batch."""
+    return _published_months(spark, out_dir.rstrip("/"))
 
 
 def customer_metrics_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-customer metrics over committed batches: deltas merged by customer id."""
-    out = out_dir.rstrip("/")
-    deltas = _committed(spark, out, f"{out}/customer_deltas", _DELTA_SCHEMA)
-    return deltas.groupBy("customer_id").agg(
-        F.sum("new_invoices").cast("long").alias("frequency"),
-        F.sum("monetary").cast("decimal(38,3)").alias("monetary"),
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-    )
+    """Purchase metrics, one row per customer, as of the last committed batch."""
+    return _published_customers(spark, out_dir.rstrip("/"))
