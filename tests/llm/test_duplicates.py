@@ -136,5 +136,36 @@ def test_radius_search_finds_every_pair(spark):
     values = sorted({b ^ sum(1 << k for k in rng.sample(range(128), n)) for b in base for n in range(6)})
     signed = lambda v: v - (v >> 63 << 64)
     prints = spark.createDataFrame([(signed(v >> 64), signed(v % 2**64)) for v in values], "high long, low long")
-    found = [(r.q_high % 2**64 << 64 | r.q_low % 2**64, r.high % 2**64 << 64 | r.low % 2**64) for r in fingerprints.within_radius(prints, prints).collect()]
+    found = [(r.q_high % 2**64 << 64 | r.q_low % 2**64, r.high % 2**64 << 64 | r.low % 2**64) for r in fingerprints.within_radius(prints, prints, 3).collect()]
     assert sorted(found) == sorted((a, b) for a in values for b in values if (a ^ b).bit_count() <= 3)
+
+
+@pytest.mark.parametrize("radius", [2, 9, 15])
+def test_every_fingerprint_within_the_radius_is_found_once(spark, radius):
+    rng = random.Random(radius)
+    base = [rng.getrandbits(128) for _ in range(40)] + [0, 2**128 - 1]
+    flipped = lambda v, n: v ^ sum(1 << k for k in rng.sample(range(128), n))
+    values = sorted({flipped(v, n) for v in base for n in [0, *range(1, radius + 3)]})
+    signed = lambda v: v - (v >> 63 << 64)
+    prints = spark.createDataFrame([(signed(v >> 64), signed(v % 2**64)) for v in values], "high long, low long")
+    joined = lambda high, low: high % 2**64 << 64 | low % 2**64
+    found = [(joined(r.q_high, r.q_low), joined(r.high, r.low), r.bits) for r in fingerprints.within_radius(prints, prints, radius).collect()]
+    near = [(v, w, (v ^ w).bit_count()) for v in values for w in values if (v ^ w).bit_count() <= radius]
+    assert sorted(found) == near
+
+
+def test_the_radius_holds_nine_of_ten_copies_with_one_changed_word(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(2000)]
+    rows = []
+    for i in range(200):
+        text = rng.choices(words, k=rng.randint(80, 400))
+        changed = [*text]
+        changed[rng.randrange(len(text))] = "altered"
+        rows.append((i, " ".join(text), " ".join(changed)))
+    copies = spark.createDataFrame(rows, "doc_id long, text string, changed string")
+    own = fingerprints.fingerprint_texts(copies, ["doc_id"])
+    changed = fingerprints.fingerprint_texts(copies.select("doc_id", F.col("changed").alias("text")), ["doc_id"])
+    changed = changed.select("doc_id", *[F.col(h).alias(f"c_{h}") for h in fingerprints.HALVES])
+    near = own.join(changed, "doc_id").where(fingerprints.distance("", "c_") <= fingerprints.RADIUS)
+    assert near.count() >= 180
