@@ -25,14 +25,13 @@ class LanguageModel:
     network: byte_rnn.ByteRnn | None
 
 
-def train_language_model(docs: DataFrame, per_language: int = 384, excerpt_chars: int = 1024) -> LanguageModel:
+def train_language_model(docs: DataFrame, per_language: int = 384) -> LanguageModel:
     """Learn the languages named in ``lang`` from ``text``.
 
-    The fit uses a bounded sample: at most ``per_language`` documents of each
-    language, one for each bucket of a hash of ``doc_id``, and of each an
-    excerpt of ``excerpt_chars`` characters at a hashed place. Rows without
-    text or language teach nothing; without any such row the model knows no
-    language and calls every document undetermined.
+    The fit uses a bounded sample: the whole texts of at most ``per_language``
+    documents of each language, one for each bucket of a hash of ``doc_id``.
+    Rows without text or language teach nothing; without any such row the model
+    knows no language and calls every document undetermined.
     """
     order = F.xxhash64(F.col("doc_id"))
     labelled = docs.where("lang is not null and text is not null")
@@ -41,22 +40,21 @@ def train_language_model(docs: DataFrame, per_language: int = 384, excerpt_chars
         .agg(F.min_by("doc_id", order).alias("doc_id"))
         .select("doc_id")
     )
-    place = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1)
-    excerpts = (
-        labelled.select("doc_id", "lang", F.substring("text", place.cast("int") + 1, F.lit(excerpt_chars)).alias("text"))
+    sample = (
+        labelled.select("doc_id", "lang", "text")
         .join(F.broadcast(chosen), "doc_id", "left_semi")
         .orderBy("doc_id", "lang", "text")
         .select("lang", "text")
         .toArrow()
     )
-    languages = sorted(set(excerpts["lang"].to_pylist()))
+    languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], None)
-    data, bounds = utf8_buffer(pa.concat_arrays(excerpts["text"].chunks))
+    data, bounds = utf8_buffer(pa.concat_arrays(sample["text"].chunks))
     starts, lengths, rows = byte_rnn.cut_windows(data, bounds)
     if not len(starts):
         return LanguageModel([], None)
-    classes = np.searchsorted(languages, excerpts["lang"].to_pylist())[rows]
+    classes = np.searchsorted(languages, sample["lang"].to_pylist())[rows]
     windows, real = byte_rnn.gather(data, starts, lengths)
     return LanguageModel(languages, byte_rnn.train(windows, real, classes, len(languages)))
 
