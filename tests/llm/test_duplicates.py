@@ -128,6 +128,9 @@ def test_edited_texts_and_their_likeness(spark):
     apart = [found[i] for i in range(2, 120, 4)]
     assert sum(r.near_edited > r.near_next for r in apart) >= 0.9 * len(apart)
     assert found[200].fingerprint == found[201].fingerprint == "0" * 32
+    bits = {i: int(r.fingerprint, 16) for i, r in found.items()}
+    near = lambda i: sum((bits[i] ^ b).bit_count() <= fingerprints.RADIUS for b in bits.values()) - 1
+    assert {i: r.n_near for i, r in found.items()} == {i: None if i % 20 else near(i) for i in found}
 
 
 def test_radius_search_finds_every_pair(spark):

@@ -22,6 +22,8 @@ LONGEST = 16
 PAIR = 0x100000001
 # Near copies lie within this many bits: 96 of 100 texts with one word changed, and 92 with one word in a hundred.
 RADIUS = 9
+# Tasks that share the documents of one fingerprint, as copies may make up much of a table.
+SHARES = 16
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -141,9 +143,11 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     classes = own.groupBy(*HALVES).agg(F.count("*").alias("copies"), F.max(F.col("doc_id") % 20 == 0).alias("asked"))
     found = within_radius(classes.where("asked"), classes).join(classes, HALVES)
     near = found.groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg((F.sum("copies") - 1).alias("n_near"))
+    near = near.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    own = own.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)))
     text = lambda p: F.lower(F.concat(*[F.lpad(F.hex(f"{p}{h}"), 16, "0") for h in HALVES]))
     likeness = lambda p: 1 - distance("", p) / BITS
-    return own.join(changed, "doc_id").join(after, "next_id").join(near, HALVES, "left").select(
+    return own.join(changed, "doc_id").join(after, "next_id").join(near, [*HALVES, "share"], "left").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
         text("").alias("fingerprint"), text("e_").alias("edited_fingerprint"),
         likeness("e_").alias("near_edited"), likeness("n_").alias("near_next"),
