@@ -353,6 +353,32 @@ def test_sweep_finds_planted_clusters_and_fixed_point(spark):
         assert all(own <= np.linalg.norm(x - c) + 1e-12 for c in m.values())
 
 
+def test_a_clustering_step_sends_one_row_per_task_and_cluster(spark):
+    rng = np.random.default_rng(7)
+    z = rng.normal(size=(5000, 2))
+    centres = {0: z[:2], 1: z[2:5]}
+    base = spark.createDataFrame([(i, i, *map(float, p)) for i, p in enumerate(z)], "_id long, _h long, _z0 double, _z1 double").repartition(2)
+    step = clustering._lloyd_step(base, centres, 2)
+    found = {(r["cfg"], r["cluster"]): r for r in step.collect()}
+    for cfg, own in centres.items():
+        far = ((z[:, None] - own) ** 2).sum(axis=2)
+        nearest = far.argmin(axis=1)
+        for j in range(len(own)):
+            r, members = found[cfg, j], nearest == j
+            assert (r.rows, r.sse) == (members.sum(), pytest.approx(far[members, j].sum()))
+            assert r.mean == pytest.approx(z[members].mean(axis=0))
+    # The points themselves are not repeated for every configuration.
+    assert "Generate" not in step._jdf.queryExecution().executedPlan().toString()
+
+
+def test_silhouette_leaves_out_rows_without_a_position(spark):
+    rows = [(1, 0, 0.0), (2, 0, 1.0), (3, 1, 4.0), (4, 1, 6.0), (5, 0, None)]
+    df = spark.createDataFrame(rows, "customer_id long, cluster int, x double")
+    got = clustering.silhouette(df, "customer_id", "cluster", ["x"]).first()
+    assert (got.silhouette, got.n_used) == (pytest.approx(0.6537, abs=1e-4), 5)
+    assert clustering.silhouette(df.where("cluster = 0"), "customer_id", "cluster", ["x"]).first().silhouette is None
+
+
 def test_funnel_from_written_clean_lines(hand_raw):
     from tillroll.operators.cleaning import cleaning_funnel_from_clean
 
