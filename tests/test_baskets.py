@@ -57,3 +57,11 @@ def test_offers_match_brute_force(spark, monkeypatch):
         monkeypatch.setattr(baskets, "BROADCAST_PAIRS", limit)
         found = baskets.cross_sell_offers(sold, baskets.product_pairs(sold, 2))
         assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_candidates_of_a_customer_never_become_rows(spark):
+    sold = lines(spark)
+    offers = baskets.cross_sell_offers(sold, baskets.product_pairs(sold, 2))
+    assert "Generate" not in offers._jdf.queryExecution().executedPlan().toString()
+    # Without any pair of products there is nothing to offer.
+    assert baskets.cross_sell_offers(sold, baskets.product_pairs(sold.limit(0))).isEmpty()

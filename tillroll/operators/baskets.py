@@ -8,6 +8,11 @@ becomes many rows of bounded size, which go to different tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,12 +74,12 @@ def cross_sell_offers(clean: DataFrame, pairs: DataFrame, most: int = 5) -> Data
         return pairs.select(F.col(f"stock_code_{bought}").alias("bought"), F.col(f"stock_code_{offered}").alias("stock_code"), share)
 
     both_ways = partners("a", "b").union(partners("b", "a"))
-    offered = both_ways.groupBy("bought").agg(F.collect_list(F.struct("stock_code", "score")).alias("offers"))
-    if pairs.count() <= BROADCAST_PAIRS:
-        offered = F.broadcast(offered)
     # A customer's row holds each product once, however often they bought it.
     # All that follows works within the customer's partition.
     customers = clean.where("customer_id is not null and stock_code is not null").groupBy("customer_id").agg(F.collect_set("stock_code").alias("codes"))
+    if pairs.count() <= BROADCAST_PAIRS:
+        return _offers_by_customer(customers, both_ways, most)
+    offered = both_ways.groupBy("bought").agg(F.collect_list(F.struct("stock_code", "score")).alias("offers"))
     owned = F.array(F.struct(F.col("bought").alias("stock_code"), F.lit(None).cast("double").alias("score")))
     candidates = (
         customers.select("customer_id", F.explode("codes").alias("bought"))
@@ -87,3 +92,46 @@ def cross_sell_offers(clean: DataFrame, pairs: DataFrame, most: int = 5) -> Data
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     ranked = candidates.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most)
     return ranked.select("customer_id", "rank", "stock_code", "score")
+
+
+def _offers_by_customer(customers: DataFrame, partners: DataFrame, most: int) -> DataFrame:
+    """Offers to each row of customer_id and codes, from partners that every task can hold.
+
+    A customer's candidates are weighed where their products are, so they never
+    become rows, of which there would be hundreds for each product bought.
+    """
+    known = partners.collect()
+    codes = sorted({r.bought for r in known})
+    number = {code: i for i, code in enumerate(codes)}
+    known.sort(key=lambda r: number[r.bought])
+    partner = np.array([number[r.stock_code] for r in known], dtype=np.int64)
+    score = np.array([r.score for r in known], dtype=float)
+    starts = np.searchsorted(np.array([number[r.bought] for r in known], dtype=np.int64), np.arange(len(codes) + 1))
+
+    def offers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = pa.array(codes, pa.string())
+        for batch in batches:
+            held = batch.column("codes")
+            bought = pc.fill_null(pc.index_in(held.flatten(), products), -1).to_numpy()
+            ends = np.cumsum(held.value_lengths().to_numpy())
+            at, picks = [], []
+            for i, own in enumerate(np.split(bought, ends[:-1])):
+                own = own[own >= 0]
+                best = np.zeros(len(codes))
+                for q in own:
+                    # A product has each partner once.
+                    there = partner[starts[q] : starts[q + 1]]
+                    best[there] = np.maximum(best[there], score[starts[q] : starts[q + 1]])
+                best[own] = 0
+                found = np.flatnonzero(best)
+                if len(found) > most:
+                    found = found[best[found] >= np.partition(best[found], -most)[-most]]
+                # Codes are numbered in order, and a stable sort keeps that order among ties.
+                found = found[np.argsort(-best[found], kind="stable")][:most]
+                at += [i] * len(found)
+                picks += [(rank, j, best[j]) for rank, j in enumerate(found.tolist(), 1)]
+            rank, j, value = zip(*picks) if picks else ((), (), ())
+            columns = [batch.column("customer_id").take(pa.array(at, pa.int64())), pa.array(rank, pa.int32()), products.take(pa.array(j, pa.int64())), pa.array(value, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["customer_id", "rank", "stock_code", "score"])
+
+    return customers.select(F.col("customer_id").cast("long"), "codes").mapInArrow(offers, "customer_id long, rank int, stock_code string, score double")
