@@ -108,5 +108,13 @@ def test_words_far_from_an_entity_count_and_copies_do_not(spark):
     assert {r.term for r in personal_data.revealing_terms(docs).collect()} == {"quibbleton"}
 
 
+def test_words_are_counted_before_they_are_matched(spark, capsys):
+    # Invented address and name.
+    rows = [(i, f"note {i} from Zorblatt at z@mail.org today") for i in range(6)] + [(100 + i, f"note {i} about weather today") for i in range(200)]
+    personal_data.revealing_terms(spark.createDataFrame(rows, "doc_id long, text string")).explain()
+    plan = capsys.readouterr().out
+    assert "Generate explode" in plan and "LeftSemi" not in plan
+
+
 def test_very_long_address_parts():
     assert personal_data.base_spans("0" * 5000 + "1.2.3.4 and " + "1" * 5000 + ".2.3.4") == [("ip", 0, 5007)]

@@ -135,7 +135,8 @@ def revealing_terms(docs: DataFrame, contexts: int = 3, share: float = 0.5, bits
         .where((F.col("contexts") >= contexts) & (F.col("contexts") * 2 > F.col("together")))
         .checkpoint()
     )
-    uses = document_terms(docs, pairs.select("term").distinct(), pairs.count()).groupBy("term").agg(F.count("*").alias("term_docs"))
+    # Counted before they are matched: frequent words of many entities would match nearly every use there is.
+    uses = document_words(docs).groupBy("term").agg(F.count("*").alias("term_docs"))
     odds = F.col("together") / F.col("term_docs")
     gained = F.log2(odds * F.lit(docs.count()) / F.col("entity_docs"))
     return (
@@ -144,10 +145,15 @@ def revealing_terms(docs: DataFrame, contexts: int = 3, share: float = 0.5, bits
     )
 
 
+def document_words(docs: DataFrame) -> DataFrame:
+    """One row ``doc_id``, ``term`` for each word that a document uses."""
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
+    return docs.select("doc_id", F.explode(words).alias("term"))
+
+
 def document_terms(docs: DataFrame, terms: DataFrame, n_terms: int) -> DataFrame:
     """One row ``doc_id``, ``term`` for each of ``terms`` that a document uses."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    return docs.select("doc_id", F.explode(words).alias("term")).join(small_side(terms, n_terms), "term", "left_semi")
+    return document_words(docs).join(small_side(terms, n_terms), "term", "left_semi")
 
 
 def find_personal(docs: DataFrame, terms: DataFrame, redact: bool = False) -> DataFrame:
