@@ -8,10 +8,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tillroll.llm import html_text, packing, tool_calls
+from tillroll.llm.tables import blocks
 
 
 def test_plan_places_every_piece_within_capacity():
@@ -108,3 +110,12 @@ def test_time_for_unclosed_tags_grows_with_the_page():
 
     seconds(500)
     assert seconds(16_000) < 24 * max(seconds(2_000), 0.01)
+
+
+def test_large_batches_are_worked_on_in_parts():
+    sizes = [3, 0, 4, 9, 1, 30, 2, 2]
+    batch = pa.RecordBatch.from_pydict({"bytes": [b"x" * n for n in sizes]})
+    parts = [part.column(0).to_pylist() for part in blocks(batch, "bytes", 10)]
+    assert [len(b) for part in parts for b in part] == sizes and len(parts) > 3
+    assert all(sum(map(len, part[1:])) < 10 for part in parts)
+    assert not list(blocks(batch.slice(0, 0), "bytes", 10))

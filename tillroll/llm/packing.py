@@ -13,18 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import blocks, read_table
 from tillroll.llm.word_tokens import WordTokenizer
 from tillroll.session import ensure_checkpoint_dir
 
 SEPARATOR = 0
-# Text bytes tokenised at once.
-BLOCK_BYTES = 8 << 20
+# Text bytes tokenised at once; their words and ids take several times as much.
+BLOCK_BYTES = 2 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
@@ -38,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame
         tokenizer = WordTokenizer.shared(tokenizer_file)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in _blocks(batch):
+            for part in blocks(batch, 1, BLOCK_BYTES):
                 rows = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1))):
                     ids = np.append(ids, np.uint32(SEPARATOR)).astype("<u4", copy=False)
@@ -53,13 +52,6 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Split a batch where its texts reach ``BLOCK_BYTES``."""
-    block = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
-    yield from (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i)
-
-
 def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Best-two-fit over length counts: (lengths in a bin, number of such bins) for all pieces.
 
