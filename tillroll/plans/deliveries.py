@@ -42,7 +42,8 @@ def add_sales(clean: DataFrame, store: str) -> DataFrame:
     the months that occur in ``clean`` are read and compared.
     """
     spark = clean.sparkSession
-    new = cleaning.dedupe_lines(clean.select(SALES_SCHEMA.names))
+    # Lines just cleaned lie together already, and are not dealt out again.
+    new = clean.select(SALES_SCHEMA.names).dropDuplicates(LINE_COLUMNS)
     stored = sales_table(spark, store)
     if stored is not None:
         # One value per calendar month.
