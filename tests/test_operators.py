@@ -19,8 +19,9 @@ from tillroll.functions.segments import segment_column
 from tillroll.operators import churn, clustering, metrics, neighbours, rfm
 from tillroll.operators.cleaning import clean_lines, cleaning_funnel
 from tillroll.operators.neighbours import k_nearest
-from tillroll.operators.ordering import with_position, with_running_totals
+from tillroll.operators.ordering import numbered, with_position, with_running_totals
 from tillroll.operators.quantiles import exact_quantiles, quantile_column_name
+from tillroll.plans.cleaning import anomaly_counts
 from tillroll.plans.scenarios import fixed_scale_scores
 from tillroll.sources.tables import INVOICE_LINE_SCHEMA
 
@@ -64,6 +65,21 @@ def test_clean_lines_keep_lowercase_cancellation_and_null_description(hand_raw):
     assert (mug.year_month, mug.day_of_week, mug.hour) == ("2024-01", 1, 9)
 
 
+def test_lines_are_dealt_out_before_copies_are_collapsed(hand_raw, capsys):
+    for job in (clean_lines(hand_raw), cleaning_funnel(hand_raw)):
+        job.explain()
+        where_read = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+        assert "Scan" in where_read and "Aggregate" not in where_read
+
+
+def test_anomalies_are_counted_where_copies_meet(spark, hand_raw, tmp_path, capsys):
+    hand_raw.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    counts = anomaly_counts(spark, str(tmp_path))
+    assert tuple(counts.first()) == (1, 1, 1, 1)
+    counts.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rsplit("Exchange", 1)[1]
+
+
 def test_rfm_metrics_hand_lines(hand_raw):
     metrics_rows = {r.customer_id: r for r in rfm.rfm_metrics(clean_lines(hand_raw)).collect()}
     assert {c: (r.recency, r.frequency, float(r.monetary)) for c, r in metrics_rows.items()} == {
@@ -379,6 +395,14 @@ def test_silhouette_leaves_out_rows_without_a_position(spark):
     assert clustering.silhouette(df.where("cluster = 0"), "customer_id", "cluster", ["x"]).first().silhouette is None
 
 
+def test_rows_are_numbered_in_stored_order_without_moving(spark, tmp_path, capsys):
+    spark.range(1000, numPartitions=7).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    placed = numbered(rows, "place")
+    assert [r.place for r in placed.collect()] == list(range(1, 1001))
+    assert placed.select("id").collect() == rows.collect()
+
+
 def test_funnel_from_written_clean_lines(hand_raw):
     from tillroll.operators.cleaning import cleaning_funnel_from_clean
 
