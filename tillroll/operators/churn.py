@@ -13,7 +13,8 @@ feature list.
   rows scales them exactly as at training.
 - Oversampling (SMOTE): new minority rows x + u (x' - x), with x' among the
   five exact nearest minority neighbours of x (``operators.neighbours``).
-- Boosting: MLlib ``GBTClassifier`` (first-order gradient boosting).
+- Boosting: first-order gradient boosting (``operators.boosting``), which grows
+  the trees of all folds and of the final model together.
 """
 
 from __future__ import annotations
@@ -23,18 +24,19 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.risk import churn_prediction, risk_label
+from tillroll.operators import boosting
+from tillroll.operators.boosting import BoostedTreesModel
 from tillroll.operators.metrics import auc_and_ap
 from tillroll.operators.neighbours import k_nearest
 from tillroll.operators.ordering import with_position
 from tillroll.operators.sampling import seeded_key
-from tillroll.session import read_if_present
+from tillroll.session import materialize, read_if_present
 from tillroll.sources.versions import add_version, latest_version, new_version_folder
 
 # Model features, in order: raw values, scores, composite score, logs.
@@ -208,68 +210,66 @@ def smote(
     return real.unionByName(new)
 
 
-def gbt(seed: int = 42, params: dict | None = None) -> GBTClassifier:
-    """The boosted-tree estimator with the model settings (overridable by ``params``)."""
-    settings = {**GBT_PARAMS, **(params or {})}
-    return GBTClassifier(featuresCol="_vec", labelCol=LABEL, seed=seed, **settings)
+def fit_trees(resampled: DataFrame, seed: int = 42, params: dict | None = None) -> BoostedTreesModel:
+    """Fit boosted trees on (features array, label) rows."""
+    return _fit_parts(resampled, [F.lit(True)], seed, params)[0]
 
 
-def fit_trees(resampled: DataFrame, seed: int = 42, params: dict | None = None):
-    """Fit boosted trees on (features array, label) rows."""
-    data = resampled.select(array_to_vector("features").alias("_vec"), F.col(LABEL).cast("double").alias(LABEL))
-    return gbt(seed, params).fit(data)
+def _fit_parts(rows: DataFrame, parts: Sequence[Column], seed: int, params: dict | None) -> list[BoostedTreesModel]:
+    return boosting.fit(rows, parts, LABEL, seed, **{**GBT_PARAMS, **(params or {})})
 
 
 def tree_probability(model, rows: DataFrame) -> DataFrame:
     """Add churn_prob from a fitted tree model to rows holding a 'features' array."""
     scored = model.transform(rows.withColumn("_vec", array_to_vector("features")))
-    return scored.withColumn("churn_prob", vector_to_array("probability")[1]).drop(
-        "_vec", "rawPrediction", "probability", "prediction"
-    )
+    return scored.withColumn("churn_prob", vector_to_array("probability")[1]).drop("_vec", "probability")
+
+
+def _with_fold(rows: DataFrame, key: str, seed: int, folds: int) -> DataFrame:
+    ranked = rank_within_class(rows, key, seed, "fold")
+    return materialize(ranked.withColumn("_fold", F.pmod(F.col("_class_rank") - F.lit(1), F.lit(folds))))
 
 
-def fold_aucs(resampled: DataFrame, seed: int = 42, folds: int = FOLDS, params: dict | None = None, parallelism: int = 5):
-    """ROC-AUC on each of ``folds`` shuffled stratified folds; fits run concurrently."""
-    ranked = rank_within_class(resampled, "_row", seed, "fold")
-    with_fold = ranked.withColumn("_fold", F.pmod(F.col("_class_rank") - F.lit(1), F.lit(folds))).persist()
+def _held_out_aucs(with_fold: DataFrame, models: Sequence[BoostedTreesModel]) -> list[float]:
+    """ROC-AUC of each model on the fold of its number."""
 
     def one(k: int) -> float:
-        model = fit_trees(with_fold.where(F.col("_fold") != k), seed, params)
-        held = tree_probability(model, with_fold.where(F.col("_fold") == k))
+        held = tree_probability(models[k], with_fold.where(F.col("_fold") == k))
         auc = auc_and_ap(held.select(F.col("churn_prob").alias("score"), F.col(LABEL).alias("label")))
         return auc.select("roc_auc").first()[0]
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-            return list(pool.map(one, range(folds)))
-    finally:
-        with_fold.unpersist()
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        return list(pool.map(one, range(len(models))))
 
 
-def fold_aucs_resampling_inside(
-    train: DataFrame, seed: int = 42, folds: int = FOLDS, params: dict | None = None, parallelism: int = 5
-):
-    """ROC-AUC per fold, oversampling only the training part of each fold.
+def fold_aucs(resampled: DataFrame, seed: int = 42, folds: int = FOLDS, params: dict | None = None) -> list[float]:
+    """ROC-AUC on each of ``folds`` shuffled stratified folds, whose models are fitted together."""
+    with_fold = _with_fold(resampled, "_row", seed, folds)
+    return _held_out_aucs(with_fold, _fit_parts(with_fold, [F.col("_fold") != k for k in range(folds)], seed, params))
 
-    ``train`` holds the real (scaled) training rows. Folds are cut on real rows,
-    so no synthetic row built from a held-out row reaches the fit that is
-    scored on it.
-    """
-    ranked = rank_within_class(train, "customer_id", seed, "fold")
-    with_fold = ranked.withColumn("_fold", F.pmod(F.col("_class_rank") - F.lit(1), F.lit(folds))).persist()
 
-    def one(k: int) -> float:
-        part = with_fold.where(F.col("_fold") != k).select("customer_id", LABEL, "features")
-        model = fit_trees(smote(part, seed), seed, params)
-        held = tree_probability(model, with_fold.where(F.col("_fold") == k))
-        auc = auc_and_ap(held.select(F.col("churn_prob").alias("score"), F.col(LABEL).alias("label")))
-        return auc.select("roc_auc").first()[0]
+def fit_with_folds(
+    resampled: DataFrame, seed: int = 42, folds: int = FOLDS, params: dict | None = None, train: DataFrame | None = None
+) -> tuple[BoostedTreesModel, list[float]]:
+    """The trees fitted to all rows and the ROC-AUC of each fold, all fitted together.
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-            return list(pool.map(one, range(folds)))
-    finally:
-        with_fold.unpersist()
+    Folds are cut from the oversampled rows. If the real (scaled) training rows
+    are given as ``train``, folds are cut from those and only the training part
+    of each is oversampled, so that no synthetic row built from a held-out row
+    reaches the fit that is scored on it.
+    """
+    if train is None:
+        rows = with_fold = _with_fold(resampled, "_row", seed, folds)
+        parts = [*[F.col("_fold") != k for k in range(folds)], F.lit(True)]
+    else:
+        with_fold = _with_fold(train, "customer_id", seed, folds)
+        rows = resampled.select("features", LABEL, F.lit(folds).alias("_part"))
+        for k in range(folds):
+            rest = with_fold.where(F.col("_fold") != k).select("customer_id", LABEL, "features")
+            rows = rows.union(smote(rest, seed).select("features", LABEL, F.lit(k)))
+        parts = [F.col("_part") == k for k in range(folds + 1)]
+    *models, trees = _fit_parts(rows, parts, seed, params)
+    return trees, _held_out_aucs(with_fold, models)
 
 
 def bundle(scaler: SQLTransformer, trees, features: Sequence[str] = CHURN_FEATURES) -> PipelineModel:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -107,14 +106,8 @@ def train_and_evaluate(
     table = churn_feature_table(spark, tables_dir, features) if customers is None else churn.feature_table(customers, features)
     scaler, train_vec, test = prepared(table, seed, features)
     resampled = churn.smote(train_vec, seed).checkpoint(eager=True)
-    # The final fit and the fold fits are independent: run them side by side.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        final = pool.submit(churn.fit_trees, resampled, seed, params)
-        if resample_within_folds:
-            cv = churn.fold_aucs_resampling_inside(train_vec.checkpoint(eager=True), seed, params=params)
-        else:
-            cv = churn.fold_aucs(resampled, seed, params=params)
-        trees = final.result()
+    train = train_vec.checkpoint(eager=True) if resample_within_folds else None
+    trees, cv = churn.fit_with_folds(resampled, seed, params=params, train=train)
     model = churn.bundle(scaler, trees, features)
     path = churn.save_model(model, model_dir or model_path(spark, tables_dir), test)
     scored = churn.predict(model, test).join(test.select("customer_id", "churn"), "customer_id")
