@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tillroll.operators import boosting
+from tillroll.operators import boosting, churn
 
 SETTINGS = {"maxIter": 4, "maxDepth": 3, "stepSize": 0.5, "subsamplingRate": 1.0, "featureSubsetStrategy": "1.0", "minInstancesPerNode": 3}
 
@@ -48,3 +48,11 @@ def test_first_tree_is_the_best_variance_split(spark, rows):
     means = np.where(x[:, feature] <= cut, y[x[:, feature] <= cut].mean(), y[x[:, feature] > cut].mean())
     assert list(dict(sorted(chances(model, rows).items())).values()) == pytest.approx(1 / (1 + np.exp(-2 * means)))
     assert model.featureImportances[feature] == 1 and model.getNumTrees == 1
+
+
+def test_folds_can_be_oversampled_apart(spark):
+    rng = np.random.default_rng(3)
+    data = [(i, int(x > 0.7), [float(x), float(y)]) for i, (x, y) in enumerate(rng.random((200, 2)))]
+    train = spark.createDataFrame(data, "customer_id long, churn int, features array<double>")
+    trees, aucs = churn.fit_with_folds(churn.smote(train), folds=2, params=SETTINGS, train=train)
+    assert trees.getNumTrees == 4 and len(aucs) == 2 and min(aucs) > 0.9

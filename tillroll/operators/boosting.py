@@ -88,12 +88,12 @@ class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return DenseVector(self.getOrDefault("importances"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        depth, count = self.getMaxDepth(), self.getNumTrees
+        depth, count, features = self.getMaxDepth(), self.getNumTrees, len(self.getOrDefault("importances"))
         trees = Trees(*(np.array(self.getOrDefault(name)).reshape(count, -1) for name in ("features", "cuts", "leaves")))
 
         @F.arrow_udf("double")
         def chance(vectors: pa.Array) -> pa.Array:
-            values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+            values = vectors.flatten().to_numpy().reshape(-1, features)
             blocks = [_sum_of_trees(trees, values[i : i + BLOCK], depth) for i in range(0, len(values), BLOCK)]
             return pa.array(1 / (1 + np.exp(-2 * np.concatenate(blocks))) if blocks else [], pa.float64())
 
