@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import decontamination, language_id, packing, personal_data, simhash_dedup
 from tillroll.llm.tables import read_table
-from tillroll.session import new_output_dir
+from tillroll.session import new_output_dir, small_batches
 
 STAGES = [
     ("language", language_id.keep_identified),
@@ -28,6 +28,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = read_table(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{out}/stage{number}"
-        stage(spark, kept, tables_dir).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, kept, tables_dir).write.parquet(path)
         kept = spark.read.parquet(path)
     return kept

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import html_text, packing, tool_calls
 from tillroll.llm.tables import blocks
 
@@ -119,3 +120,17 @@ def test_large_batches_are_worked_on_in_parts():
     assert [len(b) for part in parts for b in part] == sizes and len(parts) > 3
     assert all(sum(map(len, part[1:])) < 10 for part in parts)
     assert not list(blocks(batch.slice(0, 0), "bytes", 10))
+
+
+def test_stages_get_long_texts_in_small_batches(spark, tmp_path, monkeypatch):
+    def batch_sizes(_, docs, __):
+        return docs.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long")
+
+    texts = spark.range(0, 300, numPartitions=1).selectExpr("id as doc_id", "repeat('word ', 20000) as text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", batch_sizes)])
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    sizes = [r.size for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(sizes) > 300 * 100_000 and max(sizes) < 8 << 20
+    assert spark.conf.get(setting) == before

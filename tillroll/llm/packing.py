@@ -23,7 +23,7 @@ from tillroll.session import ensure_checkpoint_dir
 
 SEPARATOR = 0
 # Text bytes tokenised at once; their words and ids take several times as much.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 

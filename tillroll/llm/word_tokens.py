@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Remembered words; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class WordTokenizer:
