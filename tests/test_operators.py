@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import elapsed_days, exact_mean_half_even, round_half_even
 from tillroll.functions.risk import churn_prediction, risk_label
 from tillroll.functions.segments import segment_column
-from tillroll.operators import churn, clustering, metrics, neighbours, rfm
+from tillroll.operators import churn, cleaning, clustering, metrics, neighbours, rfm
 from tillroll.operators.cleaning import clean_lines, cleaning_funnel
 from tillroll.operators.neighbours import k_nearest
 from tillroll.operators.ordering import numbered, with_position, with_running_totals
@@ -72,6 +72,14 @@ def test_lines_are_dealt_out_before_copies_are_collapsed(hand_raw, capsys):
         assert "Scan" in where_read and "Aggregate" not in where_read
 
 
+def test_more_lines_are_dealt_to_more_tasks(spark, hand_raw, monkeypatch):
+    lines = hand_raw.limit(1).crossJoin(spark.range(100)).withColumn("quantity", F.col("id")).drop("id")
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 5)
+    dealt = cleaning.with_copies_together(lines.union(lines))
+    assert dealt.rdd.getNumPartitions() == 40
+    assert cleaning.dedupe_lines(lines.union(lines)).count() == 100
+
+
 def test_anomalies_are_counted_where_copies_meet(spark, hand_raw, tmp_path, capsys):
     hand_raw.write.parquet(str(tmp_path / "invoice_lines.parquet"))
     counts = anomaly_counts(spark, str(tmp_path))
