@@ -80,6 +80,17 @@ def test_more_lines_are_dealt_to_more_tasks(spark, hand_raw, monkeypatch):
     assert cleaning.dedupe_lines(lines.union(lines)).count() == 100
 
 
+@pytest.mark.parametrize("hashes", [0, 1000])
+def test_stored_lines_are_found_by_all_columns(spark, hand_raw, monkeypatch, hashes):
+    monkeypatch.setattr(cleaning, "BROADCAST_HASHES", hashes)
+    lines = hand_raw.distinct().crossJoin(spark.createDataFrame([("a", None), (None, "a")], "x string, y string"))
+    lines = lines.select(*[{"stock_code": F.col("x"), "description": F.col("y")}.get(c, F.col(c)).alias(c) for c in hand_raw.columns])
+    # These hash alike, as a hash passes over nulls.
+    stored = lines.where("description is null")
+    fresh = cleaning.lines_not_in(lines, stored)
+    assert sorted(map(str, fresh.collect())) == sorted(map(str, lines.where("stock_code is null").collect())) != []
+
+
 def test_anomalies_are_counted_where_copies_meet(spark, hand_raw, tmp_path, capsys):
     hand_raw.write.parquet(str(tmp_path / "invoice_lines.parquet"))
     counts = anomaly_counts(spark, str(tmp_path))

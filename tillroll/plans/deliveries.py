@@ -43,17 +43,19 @@ def add_sales(clean: DataFrame, store: str) -> DataFrame:
     """
     spark = clean.sparkSession
     # Lines just cleaned lie together already, and are not dealt out again.
-    new = clean.select(SALES_SCHEMA.names).dropDuplicates(LINE_COLUMNS)
+    new = lacking = clean.select(SALES_SCHEMA.names).dropDuplicates(LINE_COLUMNS)
     stored = sales_table(spark, store)
     if stored is not None:
+        new = new.persist()
         # One value per calendar month.
-        months = [r.year_month for r in clean.select("year_month").distinct().collect()]
+        months = [r.year_month for r in new.select("year_month").distinct().collect()]
         same_months = F.col("year_month").isin([m for m in months if m]) | (F.col("year_month").isNull() & F.lit(None in months))
-        held = stored.where(same_months).alias("held")
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in LINE_COLUMNS]
-        new = new.alias("new").join(held, same, "left_anti")
+        lacking = cleaning.lines_not_in(new, stored.where(same_months))
     # Months go to tasks whole where they are small, and are split where they are large.
-    new.hint("rebalance", "year_month").write.mode("append").partitionBy("year_month").parquet(f"{store.rstrip('/')}/sales")
+    # What follows from a line's own columns is worked out again behind that.
+    dealt = lacking.select(*LINE_COLUMNS, "year_month").hint("rebalance", "year_month")
+    cleaning.add_line_features(dealt).write.mode("append").partitionBy("year_month").parquet(f"{store.rstrip('/')}/sales")
+    new.unpersist()
     return sales_table(spark, store)
 
 

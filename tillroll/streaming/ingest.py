@@ -4,10 +4,10 @@ Each micro-batch goes through ``foreachBatch``:
 
 1. The batch is cleaned exactly as the batch job does (filters, derived
    columns, one copy of equal lines within the batch).
-2. Lines already stored by earlier committed batches are removed with a
-   null-safe anti-join on all eight columns. Equal lines share their invoice
-   time, hence their month, so only the stored months that occur in the batch
-   are read (partition pruning on ``year_month``).
+2. Lines already stored by earlier committed batches are removed. Hashes tell
+   which may be, and these are compared on all eight columns, nulls equal.
+   Equal lines share their invoice time, hence their month, so only the stored
+   months that occur in the batch are read (partition pruning on ``year_month``).
 3. The new lines are appended under a fresh attempt id, and the summary tables
    are brought up to date with them; once every write has succeeded, one row
    (batch_id, attempt) is appended to a commit table.
@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.cleaning import CLEAN_COLUMNS, clean_lines
+from tillroll.operators.cleaning import CLEAN_COLUMNS, clean_lines, lines_not_in
 from tillroll.session import read_if_present
 from tillroll.sources.tables import INVOICE_LINE_SCHEMA, LINE_COLUMNS
 
@@ -161,9 +161,7 @@ class InvoiceLineSink:
                 in_months = F.col("year_month").isin([m for m in months if m is not None])
                 if None in months:
                     in_months = in_months | F.col("year_month").isNull()
-                stored = earlier.where(in_months).select(*LINE_COLUMNS)
-                cond = [new[c].eqNullSafe(stored[c]) for c in LINE_COLUMNS]
-                fresh = new.join(stored, cond, "left_anti")
+                fresh = lines_not_in(new, earlier.where(in_months))
             fresh = _append(fresh, self.lines_path, ["year_month"], STORED_LINE_SCHEMA, batch_id, attempt)
             if self.monthly:
                 self._publish_months(fresh, batch_id, attempt)
